@@ -15,15 +15,21 @@ from eventfold.functions.core import count_if, safe_ratio
 from eventfold.functions.offers import HORIZON_DAYS, days_to_use, is_timely
 from eventfold.operators.snapshots import history_rows, window_rows
 
-IS_COUPON = F.col("kind").isin("unused", "used")
-IS_USED = F.col("kind") == "used"
+def is_coupon():
+    """Rows that carry a coupon: unused or used."""
+    return F.col("kind").isin("unused", "used")
+
+
+def is_used():
+    """Coupon rows that were paid, at any delay."""
+    return F.col("kind") == "used"
 
 
 def history_counts(history: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """received = coupon rows, used = used rows (any delay), per snapshot and keys."""
     return history.groupBy("snapshot", *keys).agg(
-        count_if(IS_COUPON).alias(f"{prefix}_received"),
-        count_if(IS_USED).alias(f"{prefix}_used"),
+        count_if(is_coupon()).alias(f"{prefix}_received"),
+        count_if(is_used()).alias(f"{prefix}_used"),
     )
 
 
@@ -97,7 +103,7 @@ def threshold_band_profile(log: DataFrame, keys: list[str], edges=(50.0, 200.0,
     band = F.lit(0)
     for i, e in enumerate(edges, start=1):
         band = F.when(F.col("threshold") >= e, F.lit(i)).otherwise(band)
-    coupons = log.filter(IS_COUPON & F.col("threshold").isNotNull()).withColumn("band", band.cast("int"))
+    coupons = log.filter(is_coupon() & F.col("threshold").isNotNull()).withColumn("band", band.cast("int"))
     per_band = coupons.groupBy(*keys, "band").agg(
         F.count(F.lit(1)).alias("received"),
         count_if(is_timely()).alias("timely"),
@@ -112,7 +118,7 @@ def threshold_band_profile(log: DataFrame, keys: list[str], edges=(50.0, 200.0,
 
 def redemption_profile(log: DataFrame, key: str, other: str = "user_id") -> DataFrame:
     """Receipts, timely and late uses, and what timely uses look like, per ``key``."""
-    coupons = log.filter(IS_COUPON).withColumns({
+    coupons = log.filter(is_coupon()).withColumns({
         "_timely": is_timely(),
         "_days": days_to_use(),
     })
@@ -121,7 +127,7 @@ def redemption_profile(log: DataFrame, key: str, other: str = "user_id") -> Data
     return coupons.groupBy(key).agg(
         F.count(F.lit(1)).alias("received"),
         count_if(t).alias("timely"),
-        count_if(IS_USED & ~t).alias("late"),
+        count_if(is_used() & ~t).alias("late"),
         F.avg(F.when(t, saving)).alias("saving_mean"),
         F.min(F.when(t, saving)).alias("saving_min"),
         F.max(F.when(t, saving)).alias("saving_max"),
@@ -140,7 +146,7 @@ def redemption_profile(log: DataFrame, key: str, other: str = "user_id") -> Data
 
 def offer_history(log: DataFrame, keys: list[str]) -> DataFrame:
     """Per coupon (or user and coupon): received, timely, rate, speed with unused as 15 days."""
-    coupons = log.filter(IS_COUPON)
+    coupons = log.filter(is_coupon())
     t = is_timely()
     d = F.when(t, days_to_use()).otherwise(F.lit(HORIZON_DAYS))
     return coupons.groupBy(*keys).agg(
@@ -167,7 +173,7 @@ def plain_purchase_share(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def share_of_parent(log: DataFrame) -> DataFrame:
     """A user-merchant pair's timely uses as a share of its user's and its merchant's."""
-    pairs = log.filter(IS_COUPON).groupBy("user_id", "merchant_id").agg(
+    pairs = log.filter(is_coupon()).groupBy("user_id", "merchant_id").agg(
         F.count(F.lit(1)).alias("received"),
         count_if(is_timely()).alias("timely"),
     )

@@ -53,8 +53,8 @@ valid_offline AS (
     SELECT *,
       CASE WHEN _rate > 0 AND _rate <= 1 THEN 'rate'
            WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x THEN 'threshold' END AS _dkind,
-      CASE WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x AND NOT (_rate > 0 AND _rate <= 1) THEN _x END AS threshold,
-      CASE WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x AND NOT (_rate > 0 AND _rate <= 1) THEN _y END AS amount,
+      CASE WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x AND NOT coalesce(_rate > 0 AND _rate <= 1, false) THEN _x END AS threshold,
+      CASE WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x AND NOT coalesce(_rate > 0 AND _rate <= 1, false) THEN _y END AS amount,
       CASE WHEN _rate > 0 AND _rate <= 1 THEN _rate
            WHEN _x IS NOT NULL AND _y > 0 AND _y <= _x THEN 1 - _y / _x END AS price_rate,
       CASE WHEN NOT _has_coupon THEN 'plain' WHEN _has_pay THEN 'used' ELSE 'unused' END AS kind
