@@ -67,7 +67,7 @@ def unmask(c) -> Column:
 
 def mask(c) -> Column:
     """log5(x + 1)."""
-    return F.log(F.lit(5.0), col(c) + F.lit(1.0))
+    return F.log(5.0, col(c) + F.lit(1.0))
 
 
 def count_if(cond) -> Column:
