@@ -73,3 +73,19 @@ def mask(c) -> Column:
 def count_if(cond) -> Column:
     """Rows where ``cond`` holds; 0 for none (a NULL condition does not count)."""
     return F.coalesce(F.count_if(cond), F.lit(0)).cast("bigint")
+
+
+def local_fields(epoch_seconds, offset_hours: int) -> dict[str, Column]:
+    """Calendar fields of epoch seconds at a fixed UTC offset, independent of the session zone.
+
+    Returns ``day`` (date), ``hour`` (0-23), ``weekday`` (Sunday = 0) and
+    ``text`` ('yyyy-MM-dd HH:mm:ss').
+    """
+    local = col(epoch_seconds).cast("bigint") + F.lit(offset_hours * 3600)
+    day = F.date_from_unix_date(F.floor(local / 86400).cast("int"))
+    sec = F.pmod(local, F.lit(86400))
+    hour = (sec / 3600).cast("int")
+    minute = (F.pmod(sec, F.lit(3600)) / 60).cast("int")
+    second = F.pmod(sec, F.lit(60)).cast("int")
+    text = F.format_string("%s %02d:%02d:%02d", F.date_format(day, "yyyy-MM-dd"), hour, minute, second)
+    return {"day": day, "hour": hour, "weekday": F.dayofweek(day) - 1, "text": text}
