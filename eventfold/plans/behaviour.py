@@ -260,22 +260,20 @@ FROM b JOIN cal ON b.day = cal.day JOIN lab ON lab.lk - cal.k BETWEEN 1 AND 9
 """
 
 
-def pair_hash() -> Column:
-    return keyed_hash_int("user_id", "item_id")
+def downsample(cands: DataFrame, per_positive: int = NEGATIVES_PER_POSITIVE,
+               keys: tuple[str, ...] = ("user_id", "item_id")) -> DataFrame:
+    """All positives plus the ``per_positive`` x P negatives with the smallest keyed hash of ``keys``.
 
-
-def downsample(cands: DataFrame, per_positive: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
-    """All positives plus the ``per_positive`` x P negatives with the smallest keyed hash.
-
-    Negatives get their position in hash order from a distributed sort; the
-    cut is a filter on that position, so no group is gathered anywhere.
+    Negatives get their position in (hash, keys) order from a distributed
+    sort; the cut is a filter on that position, so no group is gathered
+    anywhere. Every input column is kept.
     """
     pos = cands.filter(F.col("label") == 1)
-    neg = cands.filter(F.col("label") != 1).withColumn("_u", pair_hash())
-    ordered = global_positions(neg, [F.col("_u"), F.col("user_id"), F.col("item_id")], "_pos")
+    neg = cands.filter(F.col("label") != 1).withColumn("_u", keyed_hash_int(*keys))
+    ordered = global_positions(neg, [F.col("_u"), *[F.col(k) for k in keys]], "_pos")
     budget = pos.agg((F.count(F.lit(1)) * per_positive).alias("_budget"))
     kept = ordered.crossJoin(F.broadcast(budget)).filter(F.col("_pos") < F.col("_budget"))
-    return pos.unionByName(kept.select("user_id", "item_id", "label"))
+    return pos.unionByName(kept.drop("_u", "_pos", "_budget"))
 
 
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
