@@ -23,12 +23,18 @@ def spark():
             "spark.eventfold.output.dir": f"{scratch}/out",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "8g",
+            "spark.checkpoint.dir": f"{scratch}/checkpoints",
         },
     )
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
+@pytest.fixture(scope="session", name="data_root")
+def data_root_fixture() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
