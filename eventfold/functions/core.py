@@ -17,9 +17,13 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from raw text: the characters of the regular-expression class \s.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def stripped(c) -> Column:
-    """Text with leading and trailing white space removed."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Text with leading and trailing white space removed (a plain trim, no regular expression)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c) -> Column:
@@ -28,10 +32,26 @@ def is_missing(c) -> Column:
     return col(c).isNull() | s.isin(*MISSING_TEXT)
 
 
-def strict_date(c, fmt: str = "yyyyMMdd") -> Column:
-    """A real calendar day written as 8 digits, else NULL."""
+def all_digits(s: Column) -> Column:
+    """Non-empty text made only of the digits 0-9 (no regular expression)."""
+    return (F.length(s) > 0) & (F.translate(s, "0123456789", "") == "")
+
+
+def strict_date(c) -> Column:
+    """A real calendar day written as 8 digits yyyyMMdd, else NULL.
+
+    Built from integer fields with a month-length check instead of a
+    date-format parser, so it is cheap enough to evaluate in every rule
+    that needs it.
+    """
     s = col(c)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, fmt))
+    ok = (F.length(s) == 8) & all_digits(s)
+    y = F.when(ok, F.substring(s, 1, 4).cast("int"))
+    m = F.when(ok, F.substring(s, 5, 2).cast("int"))
+    d = F.when(ok, F.substring(s, 7, 2).cast("int"))
+    month_ok = (y >= 1) & m.between(1, 12)
+    last = F.dayofmonth(F.last_day(F.make_date(F.when(month_ok, y), F.when(month_ok, m), F.lit(1))))
+    return F.when(month_ok & (d >= 1) & (d <= last), F.make_date(y, m, d))
 
 
 def keyed_hash_int(*parts) -> Column:

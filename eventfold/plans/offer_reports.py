@@ -171,7 +171,7 @@ def offer_log_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     boundaries between consecutive splits are checked on a table with one
     row per split.
     """
-    raw = read_table(spark, data_dir, "offline_offers").select(
+    raw = read_table(spark, data_dir, "offline_offers", keep_order=True).select(
         "user_id", F.monotonically_increasing_id().alias("_rid"), F.spark_partition_id().alias("_pid"))
     w = Window.partitionBy("_pid").orderBy("_rid")
     inner = raw.withColumn("_prev", F.lag("user_id").over(w))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.core import is_missing, strict_date, stripped
-from eventfold.functions.offers import discount_terms, parse_distance
+from eventfold.functions.offers import discount_terms, parse_distance, with_discount_terms
 
 OFFLINE_COLUMNS = [
     "user_id", "merchant_id", "coupon_id", "threshold", "amount", "price_rate",
@@ -24,34 +24,47 @@ ONLINE_COLUMNS = [
 ]
 
 
-def _bad_date(c: str):
-    return ~is_missing(c) & strict_date(stripped(c)).isNull()
+def parsed_once(raw: DataFrame, fields: dict, staged_columns: list[str] | None = None) -> DataFrame:
+    """``raw`` with the given parsed fields, each computed exactly once per row.
+
+    The fields are computed in one projection (where shared parts are
+    evaluated once) and passed through a one-row generator. Catalyst pushes
+    a filter below the projection that defines its columns by inlining their
+    definitions, so validity rules over parse results would otherwise
+    re-parse each field once per rule and grow past the size whole-stage
+    code generation can compile. A filter cannot move below a generator's
+    output, so the rules read the parsed values.
+    """
+    staged_columns = staged_columns or []
+    base = [c for c in raw.columns if c not in staged_columns]
+    staged = raw.select("*", *[e.alias(n) for n, e in fields.items()])
+    carried = [*staged_columns, *fields]
+    return staged.select(*base, F.inline(F.array(F.struct(*[F.col(n) for n in carried]))))
 
 
 def type_offline(raw: DataFrame) -> DataFrame:
     """Raw offline rows with typed columns, ``kind`` and a quarantine ``reason``."""
-    has_coupon = ~is_missing("coupon_id")
-    has_discount = ~is_missing("discount_rate")
-    has_recv = ~is_missing("date_received")
-    has_pay = ~is_missing("date_pay")
-    terms = discount_terms("discount_rate")
-    recv = strict_date(stripped("date_received"))
-    pay = strict_date(stripped("date_pay"))
-    coupon = stripped("coupon_id").try_cast("bigint")
-    df = raw.withColumns({
-        "_terms": terms,
-        "_recv": recv,
-        "_pay": pay,
-        "_coupon": coupon,
-    })
-    t = F.col("_terms")
+    staged = with_discount_terms(raw, "discount_rate", "_dt")
+    terms = ["_dt_kind", "_dt_threshold", "_dt_amount", "_dt_price_rate"]
+    df = parsed_once(staged, {
+        "_has_coupon": ~is_missing("coupon_id"),
+        "_has_discount": ~is_missing("discount_rate"),
+        "_has_recv": ~is_missing("date_received"),
+        "_has_pay": ~is_missing("date_pay"),
+        "_recv": strict_date(stripped("date_received")),
+        "_pay": strict_date(stripped("date_pay")),
+        "_coupon": stripped("coupon_id").try_cast("bigint"),
+        "_distance": parse_distance("distance"),
+    }, staged_columns=terms)
+    has_coupon, has_discount = F.col("_has_coupon"), F.col("_has_discount")
+    has_recv, has_pay = F.col("_has_recv"), F.col("_has_pay")
     reason = (
         F.when(F.col("user_id").isNull() | F.col("merchant_id").isNull(), F.lit("missing_id"))
-        .when(_bad_date("date_received"), F.lit("bad_receipt_date"))
-        .when(_bad_date("date_pay"), F.lit("bad_pay_date"))
+        .when(has_recv & F.col("_recv").isNull(), F.lit("bad_receipt_date"))
+        .when(has_pay & F.col("_pay").isNull(), F.lit("bad_pay_date"))
         .when(has_coupon & F.col("_coupon").isNull(), F.lit("bad_coupon_id"))
         .when(has_coupon & ~has_discount, F.lit("coupon_without_discount"))
-        .when(has_coupon & t["kind"].isNull(), F.lit("bad_discount"))
+        .when(has_coupon & F.col("_dt_kind").isNull(), F.lit("bad_discount"))
         .when(has_coupon & ~has_recv, F.lit("coupon_without_receipt"))
         .when(has_coupon & has_pay & (F.col("_pay") < F.col("_recv")), F.lit("pay_before_receipt"))
         .when(~has_coupon & has_discount, F.lit("discount_without_coupon"))
@@ -62,14 +75,14 @@ def type_offline(raw: DataFrame) -> DataFrame:
     return df.withColumns({
         "reason": reason,
         "t_coupon_id": F.col("_coupon"),
-        "t_threshold": t["threshold"],
-        "t_amount": t["amount"],
-        "t_price_rate": t["price_rate"],
-        "t_distance": parse_distance("distance"),
+        "t_threshold": F.col("_dt_threshold"),
+        "t_amount": F.col("_dt_amount"),
+        "t_price_rate": F.col("_dt_price_rate"),
+        "t_distance": F.col("_distance"),
         "t_date_received": F.col("_recv"),
         "t_date_pay": F.col("_pay"),
         "t_kind": kind,
-    }).drop("_terms", "_recv", "_pay", "_coupon")
+    }).drop("_has_coupon", "_has_discount", "_has_recv", "_has_pay", "_recv", "_pay", "_coupon", "_distance", *terms)
 
 
 def valid_offline(raw: DataFrame) -> DataFrame:
@@ -89,28 +102,25 @@ def quarantined(typed: DataFrame, raw_columns: list[str]) -> DataFrame:
 def type_online(raw: DataFrame) -> DataFrame:
     """Raw online rows with typed columns, ``kind`` and a quarantine ``reason``."""
     coupon_text = stripped("coupon_id")
-    disc_text = stripped("discount_rate")
-    fixed = (coupon_text == "fixed") | (disc_text == "fixed")
-    has_coupon = ~is_missing("coupon_id")
-    has_recv = ~is_missing("date_received")
-    has_pay = ~is_missing("date_pay")
-    recv = strict_date(stripped("date_received"))
-    pay = strict_date(stripped("date_pay"))
-    coupon = F.when(coupon_text != "fixed", coupon_text.try_cast("bigint"))
-    terms = discount_terms("discount_rate")
-    df = raw.withColumns({
-        "_fixed": F.coalesce(fixed, F.lit(False)),
-        "_recv": recv,
-        "_pay": pay,
-        "_coupon": coupon,
-        "_rate": F.when(~F.coalesce(fixed, F.lit(False)), terms["price_rate"]),
-    })
+    fixed = F.coalesce((coupon_text == "fixed") | (stripped("discount_rate") == "fixed"), F.lit(False))
+    staged = with_discount_terms(raw, "discount_rate", "_dt").drop("_dt_kind", "_dt_threshold", "_dt_amount")
+    df = parsed_once(staged, {
+        "_fixed": fixed,
+        "_has_coupon": ~is_missing("coupon_id"),
+        "_has_recv": ~is_missing("date_received"),
+        "_has_pay": ~is_missing("date_pay"),
+        "_recv": strict_date(stripped("date_received")),
+        "_pay": strict_date(stripped("date_pay")),
+        "_coupon": F.when(coupon_text != "fixed", coupon_text.try_cast("bigint")),
+        "_rate": F.when(~fixed, F.col("_dt_price_rate")),
+    }, staged_columns=["_dt_price_rate"])
+    has_coupon, has_recv, has_pay = F.col("_has_coupon"), F.col("_has_recv"), F.col("_has_pay")
     a = F.col("action")
     reason = (
         F.when(F.col("user_id").isNull() | F.col("merchant_id").isNull(), F.lit("missing_id"))
         .when(a.isNull() | ~a.isin(0, 1, 2), F.lit("bad_action"))
-        .when(_bad_date("date_received"), F.lit("bad_receipt_date"))
-        .when(_bad_date("date_pay"), F.lit("bad_pay_date"))
+        .when(has_recv & F.col("_recv").isNull(), F.lit("bad_receipt_date"))
+        .when(has_pay & F.col("_pay").isNull(), F.lit("bad_pay_date"))
         .when(has_coupon & ~F.col("_fixed") & F.col("_coupon").isNull(), F.lit("bad_coupon_id"))
         .when((a == 0) & has_coupon, F.lit("click_with_coupon"))
         .when((a == 0) & ~has_pay, F.lit("click_without_date"))
@@ -136,7 +146,7 @@ def type_online(raw: DataFrame) -> DataFrame:
         "t_date_received": F.col("_recv"),
         "t_date_pay": F.col("_pay"),
         "t_kind": kind,
-    }).drop("_fixed", "_recv", "_pay", "_coupon", "_rate")
+    }).drop("_fixed", "_has_coupon", "_has_recv", "_has_pay", "_recv", "_pay", "_coupon", "_rate", "_dt_price_rate")
 
 
 def valid_online(raw: DataFrame) -> DataFrame:

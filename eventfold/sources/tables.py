@@ -48,6 +48,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan yields fewer splits than there are cores.
+
+    A large table arrives in many splits and is returned untouched; a small
+    file of one or two row groups would otherwise be typed and parsed by a
+    single task while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool = False) -> DataFrame:
+    """Read one raw table of ``data_dir`` with its declared schema.
+
+    ``keep_order`` keeps the stored row order (one split per row group, in
+    file order) for jobs that read order itself; otherwise a narrow scan is
+    spread over the cores.
+    """
+    df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    return df if keep_order else spread(df)
