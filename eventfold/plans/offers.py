@@ -18,6 +18,7 @@ from eventfold.plans.sqltext import TIMELY, VALID_OFFLINE, VALID_ONLINE
 from eventfold.sources.offers import (
     OFFLINE_COLUMNS, ONLINE_COLUMNS, quarantined, type_offline, type_online, valid_offline, valid_online,
 )
+from eventfold.session import cut_lineage
 from eventfold.sources.sinks import store
 from eventfold.sources.tables import SCHEMAS, read_table
 
@@ -26,9 +27,15 @@ def _raw_columns(name: str) -> list[str]:
     return [part.strip().split(" ")[0].strip("`") for part in SCHEMAS[name].split(",")]
 
 
-def offline_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, valid offline coupon rows (not stored)."""
-    return valid_offline(read_table(spark, data_dir, "offline_offers"))
+def offline_log(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Typed, valid offline coupon rows.
+
+    Jobs that read the log in several branches (history, label window,
+    window counts) pass ``materialize`` to type it once into a reliable
+    checkpoint instead of re-parsing the raw text in every branch.
+    """
+    log = valid_offline(read_table(spark, data_dir, "offline_offers"))
+    return cut_lineage(log) if materialize else log
 
 
 def online_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,8 @@ def offer_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Written partitioned by snapshot, so each snapshot's training rows can be
     read alone.
     """
-    rows = ops.offer_training_rows(offline_log(spark, data_dir), snapshot_table(spark, OFFER_SNAPSHOTS))
+    rows = ops.offer_training_rows(offline_log(spark, data_dir, materialize=True),
+                                   snapshot_table(spark, OFFER_SNAPSHOTS))
     written = store(rows, "offer_training_table", partition_by=["snapshot"])
     return written.select(*rows.columns)
 
