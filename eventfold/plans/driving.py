@@ -98,10 +98,25 @@ SELECT terminal_no, count(*) AS sessions, max(dur) AS longest FROM d GROUP BY te
 
 
 def forward_fill_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device and time: the speed reading, or the latest earlier present reading."""
+    """Per device and time: the speed reading, or the latest earlier present reading.
+
+    The fill runs inside (device, day) buckets, so a device with a large
+    share of all points is ordered in many tasks instead of one. Each
+    bucket's last present reading goes to a small per-(device, day) table;
+    a running ``last`` over that table (bounded by the days per device)
+    gives the value carried into the bucket from earlier days.
+    """
     per_time = points(spark, data_dir).groupBy("terminal_no", "time").agg(F.max(present("speed")).alias("_r"))
-    w = Window.partitionBy("terminal_no").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    return per_time.select("terminal_no", "time", F.last("_r", ignorenulls=True).over(w).alias("speed_f"))
+    per_time = per_time.withColumn("_day", F.floor(F.col("time") / 86400))
+    inside = Window.partitionBy("terminal_no", "_day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    filled = per_time.withColumn("_f", F.last("_r", ignorenulls=True).over(inside))
+    last_of_day = per_time.groupBy("terminal_no", "_day").agg(F.max_by("_r", F.when(F.col("_r").isNotNull(), F.col("time")))
+                                                          .alias("_day_last"))
+    before = Window.partitionBy("terminal_no").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_of_day.withColumn("_carry", F.last("_day_last", ignorenulls=True).over(before)).select(
+        "terminal_no", "_day", "_carry")
+    return filled.join(carry, ["terminal_no", "_day"]).select(
+        "terminal_no", "time", F.coalesce("_f", "_carry").alias("speed_f"))
 
 
 FORWARD_FILL_SENSOR_SQL = """
