@@ -74,11 +74,25 @@ FROM r GROUP BY terminal_no
 
 
 def sessions_of(pts: DataFrame) -> DataFrame:
-    """One row per device session: first and last point time and the distinct times in it."""
-    times = pts.select("terminal_no", "time").distinct().withColumn("_ts", F.timestamp_seconds("time"))
-    s = times.groupBy("terminal_no", F.session_window("_ts", SESSION_GAP).alias("_w")).agg(
-        F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.count(F.lit(1)).alias("points"))
-    return s.select("terminal_no", "session_start", "session_end", "points")
+    """One row per device session: first and last point time and the distinct times in it.
+
+    Sessions are first built inside (device, day) buckets with
+    ``session_window``, so a device with a large share of all points is
+    merged in many tasks. Bucket sessions are then stitched: ordered per
+    device (a table of sessions, far smaller than the points), a session
+    joins the previous one when it starts at most one step after the
+    previous one ends.
+    """
+    times = pts.select("terminal_no", "time").distinct().withColumns({
+        "_ts": F.timestamp_seconds("time"), "_day": F.floor(F.col("time") / 86400)})
+    parts = times.groupBy("terminal_no", "_day", F.session_window("_ts", SESSION_GAP).alias("_w")).agg(
+        F.min("time").alias("_start"), F.max("time").alias("_end"), F.count(F.lit(1)).alias("_points"))
+    w = Window.partitionBy("terminal_no").orderBy("_start")
+    breaks = F.when(F.col("_start") - F.lag("_end").over(w) <= STEP_SECONDS, 0).otherwise(1)
+    parts = parts.withColumn("_sid", F.sum(breaks).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("terminal_no", "_sid").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_points").alias("points")).drop("_sid")
 
 
 def longest_session(spark: SparkSession, data_dir: str) -> DataFrame:
