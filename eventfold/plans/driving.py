@@ -143,7 +143,8 @@ SELECT terminal_no, time, last(r IGNORE NULLS) OVER (PARTITION BY terminal_no OR
 def session_risk_of(pts: DataFrame) -> DataFrame:
     """Per device: phone, turning and slope risk summed over sessions.
 
-    Each distinct (device, time) keeps its first reading. Within a session
+    Each distinct (device, time) keeps its first reading (smallest trip,
+    then smallest values). Within a session
     (gap above 60 s splits), v0 and d0 are the speed and direction at the
     session's first point.
       * phone: every point with v0 > 0 and call state not hung up adds
@@ -155,14 +156,29 @@ def session_risk_of(pts: DataFrame) -> DataFrame:
     """
     one = pts.groupBy("terminal_no", "time").agg(
         F.min(F.struct("trip_id", "speed", "direction", "height", "callstate")).alias("_p"))
-    one = one.select("terminal_no", "time", "_p.*")
-    w = Window.partitionBy("terminal_no").orderBy("time")
-    prev_t = F.lag("time").over(w)
-    one = one.withColumns({"_gap": F.col("time") - prev_t, "_h_prev": F.lag("height").over(w)})
-    one = one.withColumn("_sid", F.sum(F.when((F.col("_gap") <= STEP_SECONDS), 0).otherwise(1)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy("terminal_no", "_sid").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    one = one.withColumns({"_v0": F.first(present("speed")).over(ws), "_d0": F.first(present("direction")).over(ws)})
+    one = one.select("terminal_no", "time", "_p.*").withColumn("_day", F.floor(F.col("time") / 86400))
+    # Ordered work happens inside (device, day) buckets; what crosses a bucket edge (the previous
+    # point, the start of a session still running) comes from a per-(device, day) table.
+    wd = Window.partitionBy("terminal_no", "_day").orderBy("time")
+    one = one.withColumns({"_prev_t": F.lag("time").over(wd), "_prev_h": F.lag("height").over(wd)})
+    edges = one.groupBy("terminal_no", "_day").agg(
+        F.max_by(F.struct(F.col("time").alias("t"), F.col("height").alias("h")), "time").alias("_last"))
+    by_day = Window.partitionBy("terminal_no").orderBy("_day")
+    edges = edges.withColumn("_before", F.lag("_last").over(by_day))
+    one = one.join(edges.select("terminal_no", "_day", "_before"), ["terminal_no", "_day"])
+    one = one.withColumns({
+        "_prev_t": F.coalesce("_prev_t", F.col("_before.t")), "_prev_h": F.coalesce("_prev_h", F.col("_before.h"))})
+    one = one.withColumn("_gap", F.col("time") - F.col("_prev_t"))
+    starts = F.when(F.col("_gap").isNull() | (F.col("_gap") > STEP_SECONDS), F.col("time"))
+    one = one.withColumn("_start_in", F.last(starts, ignorenulls=True).over(
+        wd.rowsBetween(Window.unboundedPreceding, 0)))
+    last_start = one.groupBy("terminal_no", "_day").agg(F.max(starts).alias("_day_start"))
+    carried = last_start.withColumn("_carry", F.last("_day_start", ignorenulls=True).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1))).select("terminal_no", "_day", "_carry")
+    one = one.join(carried, ["terminal_no", "_day"]).withColumn("_start", F.coalesce("_start_in", "_carry"))
+    firsts = one.select("terminal_no", F.col("time").alias("_start"), present("speed").alias("_v0"),
+                        present("direction").alias("_d0"))
+    one = one.join(firsts, ["terminal_no", "_start"]).withColumn("_h_prev", F.col("_prev_h"))
     v, d, v0, d0 = present("speed"), present("direction"), F.col("_v0"), F.col("_d0")
     phone = F.when((v0 > 0) & (F.col("callstate") != HUNG_UP),
                    F.exp(v0 / 10) * F.when(F.col("callstate") == UNKNOWN_CALL, UNKNOWN_CALL_FACTOR).otherwise(1.0))

@@ -79,11 +79,14 @@ def _risk_by_loop(rows):
     return out
 
 
-def test_session_risk_matches_row_loop(spark, small):
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_session_risk_matches_row_loop(spark, data_root, which):
+    small = os.path.join(data_root, which)
     t = pq.read_table(os.path.join(small, "driving_points.parquet")).to_pylist()
     # The job keeps the smallest reading per (device, time); the loop keeps it too.
-    t.sort(key=lambda r: (r["terminal_no"], r["time"], r["trip_id"], r["speed"], r["direction"], r["height"],
-                          r["callstate"]))
+    t = [r for r in t if r["terminal_no"] is not None and r["time"] is not None]
+    t.sort(key=lambda r: (r["terminal_no"], r["time"], *[(r[c] is not None, r[c] or 0) for c in
+                                                         ("trip_id", "speed", "direction", "height", "callstate")]))
     want = _risk_by_loop(t)
     got = {r.terminal_no: (r.phone_risk, r.turn_risk, r.slope_risk) for r in driving.session_risk(spark, small).collect()}
     assert set(got) == set(want)
