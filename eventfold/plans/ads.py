@@ -220,7 +220,7 @@ def select_by_importance(spark: SparkSession, data_dir: str, share: float = 0.95
     long = wide.select(F.expr(f"stack({len(cols)}, {stack}) AS (feature, r)")).select(
         "feature", F.coalesce(F.abs(F.when(~F.isnan("r"), F.col("r"))), F.lit(0.0)).alias("_w"))
     total = F.sum("_w").over(Window.partitionBy(F.lit(1)))
-    weighted = long.select("feature", (F.col("_w") / total).alias("weight"))
+    weighted = long.select("feature", F.coalesce(F.try_divide(F.col("_w"), total), F.lit(0.0)).alias("weight"))
     w = Window.orderBy(F.col("weight").desc(), F.col("feature")).rowsBetween(Window.unboundedPreceding, 0)
     running = weighted.withColumn("running", F.sum("weight").over(w))
     return running.filter(F.col("running") <= share + 1e-12)

@@ -198,11 +198,19 @@ def session_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_minmax_of(df: DataFrame, cols: list[str], smooth: float = 0.0) -> tuple[DataFrame, DataFrame]:
-    """Fit min and max of ``cols`` once and apply (x - min + s)/(max - min + s); returns (scaled, fitted)."""
+    """Fit min and max of ``cols`` once and apply (x - min + s)/(max - min + s); returns (scaled, fitted).
+
+    A column whose span is zero (constant, no smoothing) becomes 0.
+    """
     fitted = df.agg(*[F.min(c).alias(f"_min_{c}") for c in cols], *[F.max(c).alias(f"_max_{c}") for c in cols])
-    scaled = df.crossJoin(F.broadcast(fitted)).select(*[c for c in df.columns if c not in cols], *[
-        ((F.col(c) - F.col(f"_min_{c}") + smooth) / (F.col(f"_max_{c}") - F.col(f"_min_{c}") + smooth)).alias(c)
-        for c in cols])
+    def scaled_col(c):
+        span = F.col(f"_max_{c}") - F.col(f"_min_{c}") + smooth
+        # A constant column (zero span without smoothing) scales to 0 rather than dividing by zero.
+        return F.when(span == 0, F.when(F.col(c).isNotNull(), F.lit(0.0))).otherwise(
+            (F.col(c) - F.col(f"_min_{c}") + smooth) / span).alias(c)
+
+    scaled = df.crossJoin(F.broadcast(fitted)).select(*[c for c in df.columns if c not in cols],
+                                                      *[scaled_col(c) for c in cols])
     return scaled, fitted
 
 

@@ -253,8 +253,8 @@ def ranked_date_scores(predicted: DataFrame, actual: DataFrame) -> DataFrame:
     parts = j.agg(F.sum(hit * w).alias("_hw"), F.sum(w).alias("_w"),
                   F.sum(F.when(hit == 1, F.lit(10.0) / (F.lit(10.0) + d * d))).alias("_close"))
     n_actual = actual.agg(F.count(F.lit(1)).alias("_a"))
-    s1 = F.coalesce(F.col("_hw") / F.col("_w"), F.lit(0.0))
-    s2 = F.coalesce(F.col("_close") / F.col("_a"), F.lit(0.0))
+    s1 = F.coalesce(F.try_divide(F.col("_hw"), F.col("_w")), F.lit(0.0))
+    s2 = F.coalesce(F.try_divide(F.col("_close"), F.col("_a")), F.lit(0.0))
     return parts.crossJoin(n_actual).select(s1.alias("s1"), s2.alias("s2"), (0.4 * s1 + 0.6 * s2).alias("score"))
 
 

@@ -138,3 +138,29 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     b = sorted(map(tuple, offers.redemption_profile(spark, small).collect()), key=str)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_warehouse_features_agree_with_trailing_profile(spark, small):
+    from pyspark.sql import functions as F
+    from eventfold.plans import offer_sequences
+    wh = offer_sequences.offer_warehouse_features(spark, small)
+    n_offers = spark.read.parquet(os.path.join(small, "offers_to_score.parquet")).count()
+    assert wh.filter("split = 'test'").count() == n_offers
+    prof = offer_sequences.trailing_offer_profile(spark, small)
+    for h in (30, 60):
+        p = prof.filter(F.col("horizon") == h).select(
+            "user_id", "snapshot_end", F.col("received").alias("r"), F.col("used").alias("u"))
+        j = wh.select("user_id", "snapshot_end", f"u_received_{h}", f"u_used_{h}").distinct().join(
+            p, ["user_id", "snapshot_end"], "left")
+        bad = j.filter((F.col(f"u_received_{h}") != F.coalesce("r", F.lit(0)))
+                       | (F.col(f"u_used_{h}") != F.coalesce("u", F.lit(0))))
+        assert bad.count() == 0
+
+
+def test_driver_feature_table_is_scaled(spark, small):
+    t = driving.driver_feature_table(spark, small)
+    devices = spark.read.parquet(os.path.join(small, "driving_points.parquet")).select("terminal_no").distinct().count()
+    assert t.count() == t.select("terminal_no").distinct().count() == devices
+    for c in t.columns:
+        if c not in ("terminal_no", "y"):
+            assert t.filter(f"`{c}` < -1e-9 or `{c}` > 1 + 1e-9").count() == 0
