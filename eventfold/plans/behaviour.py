@@ -35,8 +35,9 @@ def event_time() -> Column:
 
 
 def with_day_hour(log: DataFrame) -> DataFrame:
-    ts = event_time()
-    return log.withColumns({"day": F.to_date(ts), "hour": F.hour(ts)})
+    """Day and hour read from the text fields, so no session zone (or its clock changes) can shift them."""
+    return log.withColumns({"day": F.try_to_date(F.substring("time", 1, 10), "yyyy-MM-dd"),
+                            "hour": F.substring("time", 12, 2).try_cast("int")})
 
 
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,12 +200,14 @@ FROM g LEFT JOIN b ON g.user_id = b.user_id AND g.hour = b.hour GROUP BY g.user_
 
 def touch_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user-item pair: first and last hour of day, their range, top action and whole days first to last."""
-    log = behaviour(spark, data_dir).withColumn("_ts", event_time())
+    # Hours since 1970 from the wall-clock text, so the span never depends on a session's zone.
+    hours = F.unix_date(F.col("day")).cast("bigint") * 24 + F.col("hour")
+    log = behaviour(spark, data_dir).withColumn("_h", hours)
     agg = log.groupBy("user_id", "item_id").agg(
         F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
         F.max("behavior_type").alias("top_action"),
-        F.min("_ts").alias("_t0"), F.max("_ts").alias("_t1"))
-    seconds = F.unix_timestamp("_t1") - F.unix_timestamp("_t0")
+        F.min("_h").alias("_t0"), F.max("_h").alias("_t1"))
+    seconds = (F.col("_t1") - F.col("_t0")) * 3600
     return agg.select(
         "user_id", "item_id", "first_hour", "last_hour", (F.col("last_hour") - F.col("first_hour")).alias("hour_range"),
         "top_action", F.floor(seconds / 86400).cast("int").alias("day_span"))

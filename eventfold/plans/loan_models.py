@@ -48,7 +48,7 @@ def _next_month(d: dt.date) -> dt.date:
 def source_features(spark: SparkSession, data_dir: str, cutoff: dt.date) -> dict[str, DataFrame]:
     """Per-source feature tables keyed by uid, from rows strictly before ``cutoff``."""
     last = _prev_month(cutoff)
-    ln = loans(spark, data_dir).filter(F.col("loan_time") < F.lit(cutoff).cast("timestamp"))
+    ln = loans(spark, data_dir).filter(F.col("loan_time") < F.lit(cutoff).cast("timestamp_ntz"))
     x = unmask("loan_amount")
     in_last = F.trunc("loan_time", "month") == F.lit(last)
     elapsed = F.lit(12) * (F.lit(cutoff.year) - F.year("loan_time")) + (F.lit(cutoff.month) - F.month("loan_time"))
@@ -83,8 +83,8 @@ def borrower_features(spark: SparkSession, data_dir: str, cutoff: dt.date, keep_
 def month_target(spark: SparkSession, data_dir: str, month: dt.date) -> DataFrame:
     """Per uid, the masked sum of loans taken in ``month`` (absent uids borrowed nothing)."""
     end = _next_month(month)
-    ln = loans(spark, data_dir).filter((F.col("loan_time") >= F.lit(month).cast("timestamp"))
-                                       & (F.col("loan_time") < F.lit(end).cast("timestamp")))
+    ln = loans(spark, data_dir).filter((F.col("loan_time") >= F.lit(month).cast("timestamp_ntz"))
+                                       & (F.col("loan_time") < F.lit(end).cast("timestamp_ntz")))
     return ln.groupBy("uid").agg(mask(F.sum(unmask("loan_amount"))).alias("_t"))
 
 

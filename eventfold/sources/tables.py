@@ -21,7 +21,7 @@ SCHEMAS: dict[str, str] = {
     "behaviour_log": "user_id bigint, item_id bigint, behavior_type int, user_geohash string, "
     "item_category bigint, time string",
     "item_catalogue": "item_id bigint, item_geohash string, item_category bigint",
-    "loans": "uid bigint, loan_time timestamp, loan_amount double, plannum int",
+    "loans": "uid bigint, loan_time timestamp_ntz, loan_amount double, plannum int",
     "borrowers": "uid bigint, age int, sex int, active_date date, `limit` double, loan_sum_next double",
     "borrower_orders": "uid bigint, buy_time date, price double, qty int, cate_id int, discount double",
     "shop_orders": "user_id bigint, sku_id bigint, o_id bigint, o_date date, o_area int, o_sku_num int, cate int",
