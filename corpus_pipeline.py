@@ -1,6 +1,7 @@
-"""Turn raw documents into encoded, clean training text, stage by stage.
+"""Turn raw documents into clean, encoded training text.
 
-Each stage is a function of (spark, docs, data_dir) that returns what the next one reads.
+Each stage is a function of (spark, docs, data_dir) that works on all that the stage before it kept. All but the
+last return the columns of ``documents``. Rows that share a doc_id are one document and stay or go together.
 """
 
 from __future__ import annotations
@@ -8,15 +9,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.llm.byte_bpe import decode_tokens, encode_texts, load_bpe
+from eventfold.llm.contamination import find_passages
+from eventfold.llm.language import UNDETERMINED, identify_language, train
 from eventfold.llm.near_duplicates import near_duplicates
+from eventfold.llm.quality import rate_documents
+
+#: A document goes if no language is at least this likely.
+LEAST_LANGUAGE_SCORE = 0.3
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id isn't among the rejected ones; a NULL id is matched like any other."""
+    gone = rejected.select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality model, fitted on the stored labels, finds poor."""
+    return _without(docs, rate_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).where("predicted = 0"))
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a letter and those that resemble no language."""
+    found = identify_language(docs, train(docs))
+    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near-duplicates, the one with the smallest id, and one row of it."""
+    unique = _without(docs, near_duplicates(docs).where("NOT kept"))
+    return unique.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    return _without(docs, find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("n_hit > 0"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Encode the texts, decode them again and say whether every byte came back: ``tokens``, ``n_tokens``, ``intact``."""
+    bpe = load_bpe()
+    decoded = decode_tokens(encode_texts(docs, bpe), bpe)
+    return decoded.select("doc_id", "lang", "source", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
+                          (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("intact"))
 
 
 STAGES = [
+    ("quality", keep_good_quality),
+    ("language", keep_known_languages),
     ("near-duplicates", drop_near_duplicates),
+    ("contamination", drop_contaminated),
+    ("encoding", encode),
 ]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the stored documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = stage(spark, docs, data_dir)
+    return docs
