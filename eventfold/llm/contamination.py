@@ -18,7 +18,7 @@ from eventfold.llm.words import LETTERS_AND_DIGITS, split_words, text_chunks
 from eventfold.session import cut_lineage
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: Benchmark text that is searched for at once. More is dealt to several passes over the corpus.
 BLOCK_BYTES = 64 << 20
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once. A longer text is worked on alone and whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,7 +55,7 @@ def _powers_upto(n: int, base: int) -> np.ndarray:
 
 
 def _powers(n: int, base: np.uint64) -> np.ndarray:
-    return _powers_upto(1 << max(int(n - 1).bit_length(), 21), int(base))[:n]
+    return _powers_upto(1 << max(int(n - 1).bit_length(), 20), int(base))[:n]
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
