@@ -19,10 +19,14 @@ from eventfold.llm.quality import rate_documents
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With the id as a text that is never NULL, so that documents without an id are matched as well."""
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected ones; a NULL id is matched like any other."""
-    gone = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    """The documents whose id isn't among the rejected ones."""
+    return _keyed(docs).join(_keyed(rejected).select("_key"), "_key", "left_anti").drop("_key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +42,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id, and one row of it."""
-    unique = _without(docs, near_duplicates(docs).where("NOT kept"))
-    return unique.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    copies = _keyed(near_duplicates(docs).where("NOT kept")).select("_key")
+    # Both steps go by the key, so the texts are shuffled once.
+    unique = _keyed(docs).withColumn("_text", F.xxhash64("text")).join(copies, "_key", "left_anti")
+    return unique.dropDuplicates(["_key", "_text"]).drop("_key", "_text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -139,14 +139,13 @@ def _hub_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links_in_cell(cell: pa.Table) -> pa.Table:
-    """Links between the askers of a cell and its other nodes, one for each asker and component."""
-    asks = np.array(cell["asks"])
-    nodes, labels = np.array(cell["node"]), np.array(cell["label"])
+    """Links between the askers of a cell and the nodes that answer there, one for each asker and component."""
+    asks, labels = np.array(cell["asks"]), np.array(cell["label"])
     column = cell["shingles"].combine_chunks()
     sizes = np.array(column.value_lengths())
     known, ids = np.unique(np.array(column.flatten()), return_inverse=True)
     first = np.concatenate([[0], np.cumsum(sizes)])
-    others = np.flatnonzero(~asks)
+    others = np.flatnonzero(np.array(cell["answers"]))
     left, right = [], []
     if len(others):
         theirs = np.concatenate([ids[first[j]: first[j + 1]] for j in others])
@@ -181,14 +180,14 @@ def _remaining_links(groups: DataFrame, sets: DataFrame, components: DataFrame)
         F.ceil(F.sum(F.when(F.col("outside"), F.col("size"))) / CELL_SHINGLES).cast("int").alias("rows"),
         F.count(F.lit(1)).alias("members")).where("rows > 0 AND members > 1").drop("members")
     dealt = salted_join(labelled, plan, ["hub"])
-    place = F.xxhash64("node")
-    askers = dealt.where("outside").select(
-        "hub", "node", "label", F.lit(True).alias("asks"), F.pmod(place, "rows").cast("int").alias("row"),
-        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
-    others = dealt.select(
-        "hub", "node", "label", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
-        F.pmod(place, "columns").cast("int").alias("column"))
-    cells = askers.union(others).join(sets, "node").groupBy("hub", "row", "column")
+    own_row, own_column = F.pmod(F.xxhash64("node"), "rows"), F.pmod(F.xxhash64("node"), "columns")
+    asking = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: own_row * F.col("columns") + column)
+    answering = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: row * F.col("columns") + own_column)
+    placed = dealt.withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(asking, answering)).otherwise(answering)))
+    placed = placed.select(
+        "hub", "node", "label", "cell", (F.col("outside") & (F.floor(F.col("cell") / F.col("columns")) == own_row)).alias("asks"),
+        (F.col("cell") % F.col("columns") == own_column).alias("answers"))
+    cells = placed.join(sets, "node").groupBy("hub", "cell")
     return cells.applyInArrow(_links_in_cell, "left long, right long")
 
 
