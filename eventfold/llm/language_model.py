@@ -66,29 +66,35 @@ def _features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.
     one, two = back(hashes, 1, 0), back(hashes, 2, 0)
     rows = [back(classes, k + 1, START) + k * (CLASSES + 1) for k in range(3)]
     for hashed in (one + np.uint64(1), one * np.uint64(3) + two, two * np.uint64(5) + np.uint64(2)):
-        rows.append((mix(hashed) % np.uint64(HASHED)).astype(np.int64) + 3 * (CLASSES + 1))
+        rows.append((mix(hashed) & np.uint64(HASHED - 1)).astype(np.int64) + 3 * (CLASSES + 1))
     return np.stack(rows)
 
 
-def _class_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     scores = weights.take(features[0], axis=0)
     for rows in features[1:]:
         scores += weights.take(rows, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
-def _train_on(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """Gradient steps with a step size of its own for each weight, a batch of tokens at a time."""
+def _class_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    shares = _class_scores(weights, features)
+    np.exp(shares, out=shares)
+    shares /= shares.sum(axis=1, keepdims=True)
+    return shares
+
+
+def _train_on(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    """Gradient steps with a step size of its own for each weight, a batch of tokens at a time; counts uses of each row."""
     for at in range(0, len(classes), BATCH):
         rows, targets = features[:, at: at + BATCH], classes[at: at + BATCH]
         error = _class_shares(weights, rows)
         error[np.arange(len(targets)), targets] -= 1
         for column in rows:
             order = np.argsort(column, kind="stable")
-            touched, begins = np.unique(column[order], return_index=True)
+            touched, begins, times = np.unique(column[order], return_index=True, return_counts=True)
+            uses[touched] += times
             slope = np.add.reduceat(error.take(order, axis=0), begins, axis=0)
             squares[touched] += slope * slope
             weights[touched] -= rate * slope / np.sqrt(squares[touched] + 1e-3)
@@ -106,7 +112,8 @@ class WordCounts:
         self.classes[usual[usual != _END_ENDING][:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, (usual != _END_ENDING).sum()))
         self.classes[_END_ENDING] = END
         in_class = lambda x: np.bincount(self.classes[endings], x, CLASSES)
-        self.class_weight = np.log10(in_class(n) + SMOOTHING * (in_class(words) + 1))
+        smoothed = in_class(n) + SMOOTHING * (in_class(words) + 1)
+        self.class_weight, self.class_start = np.log10(smoothed), np.log(smoothed / smoothed.sum())
         # Words by the power of two below their count: some sixty rows that give the lowest count still held by all tasks.
         powers = {r["power"]: r["words"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("words")).collect()}
         held, power = 0, max(powers, default=0) + 1
@@ -138,34 +145,36 @@ def fit_classes(docs: DataFrame, counts: WordCounts, id_column: str = "doc_id",
     """Train the class softmax on all texts, each seen once.
 
     The documents are parted by the hash of their id. For each part, every task starts from the weights so far,
-    learns from its own documents and hands back its weights; the mean, by number of tokens, starts the next part.
+    learns from its own documents and hands back its weights. Each row of weights starts the next part at its mean over
+    the tasks, by how often they used it, so that a rare feature isn't watered down by tasks that never met it.
     """
     context = docs.sparkSession.sparkContext
     weights = np.zeros((WEIGHTS, CLASSES), dtype=np.float32)
+    weights[: CLASSES + 1] = counts.class_start  # whatever the last class was, begin with the shares of all classes
     part = F.pmod(F.xxhash64(id_column, F.octet_length(text_column)), F.lit(ROUNDS))
     for turn in range(ROUNDS):
         shared = context.broadcast((weights, counts.classes))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.1 / (turn + 1)) -> Iterator[pa.RecordBatch]:
             start, classes_of = shared.value
-            own, squares, seen = start.copy(), np.zeros_like(start), 0
+            own, squares, uses = start.copy(), np.zeros_like(start), np.zeros(len(start), dtype=np.float32)
             for batch in batches:
                 for _, data, offsets in text_chunks(batch.column(0)):
                     hashes, endings, first = _tokens(data, offsets)
                     classes = classes_of[endings]
-                    _train_on(own, squares, _features(hashes, classes, first), classes, rate)
-                    seen += len(classes)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([(own * np.float32(seen)).tobytes()]), pa.array([float(seen)])], names=["weights", "seen"])
-
-        def add(a: tuple, b: tuple) -> tuple:
-            return (np.frombuffer(a[0], np.float32) + np.frombuffer(b[0], np.float32)).tobytes(), a[1] + b[1]
-
-        learned = docs.where(part == turn).select(text_column).mapInArrow(learn, "weights binary, seen double")
-        total, seen = learned.rdd.map(tuple).treeAggregate(
-            (b"", 0.0), lambda a, b: add(a, b) if a[1] else b, lambda a, b: add(a, b) if a[1] and b[1] else (a if a[1] else b))
-        if seen:
-            weights = (np.frombuffer(total, np.float32) / np.float32(seen)).reshape(weights.shape)
+                    _train_on(own, squares, uses, _features(hashes, classes, first), classes, rate)
+            if uses.any():
+                yield pa.RecordBatch.from_arrays([pa.array([np.column_stack([own * uses[:, None], uses]).tobytes()])], names=["learned"])
+
+        def add(a: bytes, b: bytes) -> bytes:
+            return (np.frombuffer(a, np.float32) + np.frombuffer(b, np.float32)).tobytes() if a and b else bytes(a or b)
+
+        learned = docs.where(part == turn).select(text_column).mapInArrow(learn, "learned binary")
+        total = learned.rdd.map(lambda row: row[0]).treeAggregate(b"", add, add)
+        if total:
+            sums = np.frombuffer(total, np.float32).reshape(WEIGHTS, CLASSES + 1)
+            uses = sums[:, -1:]
+            weights = np.where(uses > 0, sums[:, :-1] / np.maximum(uses, 1), weights).astype(np.float32)
         shared.unpersist()
     return weights
 
@@ -179,9 +188,10 @@ def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts, weights: np.nd
             features = _features(hashes, classes, first)
             gain = np.empty(len(classes))
             for at in range(0, len(classes), BATCH):
-                shares = _class_shares(weights, features[:, at: at + BATCH])
-                gain[at: at + BATCH] = shares[np.arange(len(shares)), classes[at: at + BATCH]]
-            gain = np.log10(np.maximum(gain, 1e-30)) - counts.class_weight[classes]
+                scores = _class_scores(weights, features[:, at: at + BATCH])
+                own = scores[np.arange(len(scores)), classes[at: at + BATCH]]
+                gain[at: at + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            gain = gain / np.log(10) - counts.class_weight[classes]
             held = np.zeros(len(hashes), dtype=bool)
             logs = np.zeros(len(hashes))
             if len(counts.head):
@@ -202,7 +212,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     Returns the id, ``n_tokens``, ``n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (by smoothed word counts alone) and ``score`` (by the model). Words end at ASCII white space,
     A-Z are lower-cased, and every text is closed by one end token, which is all that NULL and empty texts have.
-    Repeated rows are scored alike. Without training texts every class is equally likely and no word is known.
+    Repeated rows are scored alike. Without training texts no word is known.
     """
     spark = docs.sparkSession
     table = count_words(training, text_column)

@@ -89,6 +89,8 @@ class ProbedTables:
 def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best of the found vectors by exact inner product, ties to the smaller id."""
     rows = np.flatnonzero(found & (ids != own))
+    if len(rows) < k:  # too little in the visited cells: take in the rest of the block
+        rows = np.flatnonzero(ids != own)
     rough = vectors[rows] @ query
     if len(rows) > k:
         close = np.partition(rough, len(rough) - k)[len(rough) - k]
@@ -109,8 +111,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS,
     """The ``k`` vectors found with the largest inner product for every row where ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), the id of the neighbour and ``score``, in double precision. Every
-    other row is searched; a query never finds its own id. With fewer vectors than ``k``, all that are found come
-    back. Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part, nor do those whose
+    other row is searched; a query never finds its own id. With fewer vectors than ``k``, all of them come back. Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part, nor do those whose
     dimension isn't the most common one. A table without usable vectors gives an empty result.
     """
     spark = table.sparkSession
