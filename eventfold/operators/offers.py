@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from eventfold.functions.core import count_if, safe_ratio
 from eventfold.functions.offers import HORIZON_DAYS, days_to_use, is_timely
+from eventfold.operators.skew import salted_join
 from eventfold.operators.snapshots import history_rows, window_rows
 
 def is_coupon():
@@ -65,10 +66,10 @@ def offer_training_rows(log: DataFrame, snaps: DataFrame) -> DataFrame:
             (F.weekday("date_received") + 1).alias("weekday"),
         )
         .join(user, ["snapshot", "user_id"], "left")
-        .join(merchant, ["snapshot", "merchant_id"], "left")
         .join(pair, ["snapshot", "user_id", "merchant_id"], "left")
         .join(day_counts, ["snapshot", "user_id", "coupon_id", "date_received"], "left")
     )
+    rows = salted_join(rows, merchant, ["snapshot", "merchant_id"], "left")
     counts = ["user_received", "user_used", "merchant_received", "merchant_used",
               "pair_received", "pair_used", "lw_pair_coupon", "lw_same_day"]
     return rows.select(
@@ -177,11 +178,10 @@ def share_of_parent(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("received"),
         count_if(is_timely()).alias("timely"),
     )
-    # Parent totals are aggregated and joined back rather than windowed: a hot
-    # merchant's pairs would otherwise all land in one window partition.
+    # Parent totals are joined back with the pairs of a hot merchant dealt to several tasks.
     user_t = pairs.groupBy("user_id").agg(F.sum("timely").alias("_user_t"))
     merchant_t = pairs.groupBy("merchant_id").agg(F.sum("timely").alias("_merchant_t"))
-    return pairs.join(user_t, "user_id").join(merchant_t, "merchant_id").select(
+    return salted_join(pairs.join(user_t, "user_id"), merchant_t, ["merchant_id"]).select(
         "user_id", "merchant_id", "received", "timely",
         safe_ratio("timely", "_user_t").alias("user_share"),
         safe_ratio("timely", "_merchant_t").alias("merchant_share"),

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventfold.session import cut_lineage
+
 
 def rank_desc(df: DataFrame, groups: list[str], value: str, out: str = "rank") -> DataFrame:
     """SQL ``rank()`` by ``value`` descending within ``groups``, NULLs last.
@@ -66,9 +68,10 @@ def global_positions(df: DataFrame, order: list, out: str = "pos") -> DataFrame:
     The rows are range-partitioned by a distributed sort; each partition
     numbers its own rows and adds the row count of the partitions before it.
     Only one count per partition is combined, so no task sees more than its
-    own range.
+    own range. The sorted rows are checkpointed with their partition: a second
+    sort would sample other range bounds, and counts wouldn't fit the rows.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(*order)
     local = sorted_df.withColumn("_local", F.row_number().over(w) - 1)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -2,8 +2,8 @@
 
 Features are the stored levels and scores, the hour, list sizes, whether the
 item's categories appear among the query's predicted categories, and counts
-of impressions by the same user, item and shop on the same day (never later
-days), each an aggregate joined back on its key. Training days are
+of impressions by the same user, item and shop on the same day up to the
+impression's own second, so that nothing is known ahead of time. Training days are
 2025-09-01..07 (UTC); 2025-09-08 is the holdout and scoring day.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventfold.operators import models as ml
 from eventfold.plans.ads import HOLDOUT_DAY, LOCAL_OFFSET_HOURS, category_parts, impressions
@@ -36,7 +37,10 @@ def ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lf = local_fields("context_timestamp", LOCAL_OFFSET_HOURS)
     rows = ads.withColumns({"_day": lf["day"], "_hour": lf["hour"], "_utc_day": local_fields("context_timestamp", 0)["day"]})
     for name, keys in COUNTS.items():
-        rows = rows.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys)
+        # At most one row per second of a day and key, however many impressions a shop has.
+        so_far = Window.partitionBy(*keys).orderBy("context_timestamp")
+        seconds = rows.groupBy(*keys, "context_timestamp").agg(F.count(F.lit(1)).alias("_n"))
+        rows = rows.join(seconds.select(*keys, "context_timestamp", F.sum("_n").over(so_far).alias(name)), [*keys, "context_timestamp"])
     predicted = F.transform(F.split("predict_category_property", ";"), lambda x: F.split(x, ":")[0])
     rows = rows.withColumns({
         "hour": F.col("_hour"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventfold.functions.core import keyed_unit, local_fields
+from eventfold.operators.skew import salted_join
 from eventfold.operators.stats import mode_of, quantile_row
 from eventfold.sources.sinks import store, write_by_class as write_classes
 from eventfold.sources.tables import SCHEMAS, read_table
@@ -89,8 +90,8 @@ AD_IMPRESSION_CLEANING_SQL = _cleaning_sql()
 def impression_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions sharing the user, item, shop, user-day and user-day-hour of each impression.
 
-    Each count is an aggregate joined back on its key; a hot shop costs one
-    partial count per task, never a window holding all its rows.
+    Each count is an aggregate joined back on its key, with the rows of a hot
+    shop dealt to several tasks.
     """
     ads = impressions(spark, data_dir)
     lf = local_fields("context_timestamp", LOCAL_OFFSET_HOURS)
@@ -99,7 +100,7 @@ def impression_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               "n_user_hour": ["user_id", "_day", "_hour"]}
     out = rows
     for name, keys in groups.items():
-        out = out.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys)
+        out = salted_join(out, rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys)
     return out.select("instance_id", *groups)
 
 

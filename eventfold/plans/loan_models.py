@@ -30,6 +30,8 @@ LOAN_FEATURES = [
     "age", "sex", "limit", "active_days", "n_all", "sum_all", "mean_all", "max_all", "n_last", "sum_last",
     "days_since_loan", "balance", "monthly", *[f"term_{t}" for t in TERMS], "lines_all", "spend_all", "spend_last",
 ]
+# What the loans table alone says about a borrower's past periods.
+PERIOD_FEATURES = ["n_all", "sum_all", "mean_all", "max_all", "n_last", "sum_last"]
 THRESHOLDS = (1.0, 2.0, 3.0, 4.0)
 FORECAST_CUTOFF = dt.date(2025, 12, 1)
 VALIDATION_CUTOFF = dt.date(2025, 11, 1)
@@ -198,7 +200,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(folds(given_label_rows(spark, data_dir)))
     parts = []
     for f in range(FOLDS):
-        model = ml.fit(rows.filter(F.col("fold") != f), LOAN_FEATURES, ml.regressor("gbt", trees=30, depth=3))
+        model = ml.fit(rows.filter(F.col("fold") != f), PERIOD_FEATURES, ml.regressor("gbt", trees=30, depth=3))
         scored = ml.predicted_value(model, rows.filter(F.col("fold") == f), "_p")
         parts.append(scored.agg(rmse(scored, "_p").alias("rmse")).select(F.lit(f).alias("fold"), "rmse"))
     per = parts[0]

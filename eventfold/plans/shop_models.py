@@ -1,8 +1,7 @@
 """Purchase-date forecast: who orders a target category next month, and on which day.
 
 Order lines are first reduced to one summary row per user and month. Each
-summary is then tagged with the later months it is history for (up to a
-year ahead), so the features of every training month come from one
+summary is then tagged with the later months it is history for, so the features of every training month come from one
 aggregation over a table of users x months, never from the raw lines again.
 A classifier ranks users by the chance of a target order in the month; a
 regressor predicts the day of the first one.
@@ -26,8 +25,6 @@ from eventfold.sources.sinks import store, write_delimited
 
 FIRST_TRAIN_MONTH = dt.date(2024, 12, 1)
 VALIDATION_MONTH = dt.date(2025, 7, 1)
-HISTORY_MONTHS = 12
-ACTIVE_MONTHS = 3
 SHOP_FEATURES = ["tgt_1", "tgt_2", "tgt_3", "tgt_6", "tgt_all", "any_1", "any_3", "qty_3", "months_tgt",
                  "since_tgt", "since_any", "mean_dom"]
 
@@ -53,10 +50,10 @@ def monthly_summary(lines: DataFrame) -> DataFrame:
 
 
 def month_rows(lines: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Feature rows per (user, target month) for users active in the three months before it, with labels."""
+    """Feature rows per (user, target month) for all users with an order before it, with labels."""
     summ = monthly_summary(lines)
     targets = F.array(*[F.lit(t) for t in months])
-    ahead = F.filter(targets, lambda t: (t > F.col("month")) & (F.months_between(t, F.col("month")) <= HISTORY_MONTHS))
+    ahead = F.filter(targets, lambda t: t > F.col("month"))
     hist = summ.select("*", F.explode(ahead).alias("target_month"))
     age = F.months_between("target_month", "month")
 
@@ -69,9 +66,7 @@ def month_rows(lines: DataFrame, months: list[dt.date]) -> DataFrame:
         tsum("any", 3).alias("any_3"), tsum("qty", 3).alias("qty_3"), count_if(F.col("tgt") > 0).alias("months_tgt"),
         F.datediff("target_month", F.max("last_tgt")).alias("since_tgt"),
         F.datediff("target_month", F.max("last_any")).alias("since_any"),
-        F.avg(F.dayofmonth("first_tgt")).alias("mean_dom"),
-        F.max((age <= ACTIVE_MONTHS).cast("int")).alias("_active"))
-    feats = feats.filter(F.col("_active") == 1).drop("_active")
+        F.avg(F.dayofmonth("first_tgt")).alias("mean_dom"))
     label = summ.filter(F.col("tgt") > 0).select(
         "user_id", F.col("month").alias("target_month"), F.dayofmonth("first_tgt").cast("double").alias("first_dom"))
     rows = feats.join(label, ["user_id", "target_month"], "left").withColumn(

@@ -23,9 +23,10 @@ from eventfold.streaming.sinks import (
     BATCH_COLUMN, batch_folder, latest_rows, run_to_end, sink_path, versioned_sink,
 )
 
-OFFER_LATENESS = "60 days"
-BEHAVIOUR_LATENESS = "48 hours"
-AD_LATENESS = "24 hours"
+# One step beyond the promised lateness: a row exactly as old as the watermark is dropped.
+OFFER_LATENESS = "61 days"
+BEHAVIOUR_LATENESS = "48 hours 1 second"
+AD_LATENESS = "24 hours 1 second"
 DRIVING_LATENESS_SECONDS = 3600
 
 
@@ -144,7 +145,8 @@ def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_ses
     return closed.unionByName(open_now).select("terminal_no", "session_start", "session_end", "points")
 
 
-PROFILE_KEYS = ["user_id"]
+#: Micro-batches after which their changes are merged into the stored profile, and arrival files in each.
+MERGE_EVERY, PROFILE_FILES = 20, 6
 
 
 def _profile_of(rows: DataFrame) -> DataFrame:
@@ -156,34 +158,39 @@ def _profile_of(rows: DataFrame) -> DataFrame:
         F.greatest(F.max("date_received"), F.max("date_pay")).alias("last_day"))
 
 
-def merge_profiles(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert ``delta`` into ``current``: counts add up, the latest day is the later one."""
-    j = current.alias("c").join(delta.alias("d"), "user_id", "full")
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """One profile per user from several: counts add up, the latest day is the latest of all."""
     counts = ["received", "used", "timely", "plain"]
-    return j.select("user_id", *[(F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                                 .cast("bigint").alias(c) for c in counts],
-                    F.greatest(F.col("c.last_day"), F.col("d.last_day")).alias("last_day"))
+    return parts.groupBy("user_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts], F.max("last_day").alias("last_day"))
 
 
 def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_profile_upsert") -> DataFrame:
     """Keep a per-user coupon profile current by merging each micro-batch of offline rows into it.
 
-    Version ``batch=<id>`` of the profile is version ``id - 1`` merged with
-    that batch's rows, written with overwrite; with the stream's checkpoint
-    this gives exactly one effect per input row however often the job stops
-    and restarts (a replayed batch rebuilds the same version). Late rows are
-    merged when they arrive. Returns the latest version.
+    A micro-batch writes only the changes of the users that it touches. Every ``MERGE_EVERY`` batches the stored
+    profile and the changes since are merged into a new one, so that the cost of a batch follows its own size.
+    Each write replaces the folder of its batch; with the stream's checkpoint this gives exactly one effect per
+    input row however often the job stops and restarts. Late rows are merged when they arrive. Returns the
+    current profile.
     """
     path = sink_path(spark, name)
-    empty_schema = "user_id bigint, received bigint, used bigint, timely bigint, plain bigint, last_day date"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = (spark.createDataFrame([], empty_schema) if batch_id == 0
-                   else spark.read.schema(empty_schema).parquet(batch_folder(path, batch_id - 1)))
-        merged = merge_profiles(current, _profile_of(valid_offline_stream(batch)))
-        merged.write.mode("overwrite").parquet(batch_folder(path, batch_id))
-
-    raw = read_arrivals(spark, "offline_offers", landing)
-    run_to_end(raw.writeStream.foreachBatch(merge), name, spark)
-    last = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
-    return spark.read.schema(empty_schema).parquet(batch_folder(path, last))
+    schema = "user_id bigint, received bigint, used bigint, timely bigint, plain bigint, last_day date"
+
+    def current(session: SparkSession, last: int) -> DataFrame:
+        """The newest stored profile up to batch ``last`` with the changes after it."""
+        stored = (last + 1) // MERGE_EVERY * MERGE_EVERY - 1
+        folders = [batch_folder(f"{path}/changes", i) for i in range(stored + 1, last + 1)]
+        folders += [batch_folder(f"{path}/profiles", stored)] if stored >= 0 else []
+        return merge_profiles(session.read.schema(schema).parquet(*folders))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _profile_of(valid_offline_stream(batch)).write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            older = [batch_folder(f"{path}/profiles", batch_id - MERGE_EVERY)] if batch_id >= MERGE_EVERY else []
+            changes = [batch_folder(f"{path}/changes", i) for i in range(batch_id + 1 - MERGE_EVERY, batch_id + 1)]
+            merged = merge_profiles(spark.read.schema(schema).parquet(*older, *changes))
+            merged.write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
+
+    raw = read_arrivals(spark, "offline_offers", landing, PROFILE_FILES)
+    run_to_end(raw.writeStream.foreachBatch(step), name, spark)
+    return current(spark, spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0])
