@@ -1,6 +1,6 @@
 """Find benchmark passages that stand verbatim in documents, with suffix arrays over shards of the corpus.
 
-Every shard, a few megabytes of documents, sorts the suffixes of its word sequence. Each suffix of each benchmark
+Every shard, half a megabyte of documents, sorts the suffixes of its word sequence. Each suffix of each benchmark
 item is then looked up by binary search, which gives all places where its first words occur. Words that no
 benchmark item has can't be part of a match, so only suffixes that begin with enough known words are sorted.
 """
@@ -18,7 +18,7 @@ from eventfold.llm.words import LETTERS_AND_DIGITS, split_words, text_chunks
 from eventfold.session import cut_lineage
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 #: Benchmark text that is searched for at once. More is dealt to several passes over the corpus.
 BLOCK_BYTES = 64 << 20
 

@@ -132,7 +132,7 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0), 2 << 20):
+            for _, data, offsets in text_chunks(batch.column(0), 1 << 20):
                 hashes, endings, _ = _tokens(data, offsets)
                 words, at, n = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings[at]), pa.array(n)], names=["word", "ending", "n"])

@@ -1,4 +1,4 @@
-"""Split whole columns of text into hashed words with numpy, a few megabytes at a time.
+"""Split whole columns of text into hashed words with numpy, a piece at a time.
 
 Arrow hands a task its texts as one buffer of UTF-8 bytes with row offsets.
 Words are found and hashed on that buffer directly, so no Python object is
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once. A longer text is worked on alone and whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,7 +55,7 @@ def _powers_upto(n: int, base: int) -> np.ndarray:
 
 
 def _powers(n: int, base: np.uint64) -> np.ndarray:
-    return _powers_upto(1 << max(int(n - 1).bit_length(), 20), int(base))[:n]
+    return _powers_upto(1 << max(int(n - 1).bit_length(), 18), int(base))[:n]
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
