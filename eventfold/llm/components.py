@@ -17,14 +17,17 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     tied = salted_join(both.where("v > u"), _smallest_neighbour(both), ["u"])
-    return tied.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+    return tied.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie a node and its smaller neighbours to the smallest of them."""
+    """Tie a node and its smaller neighbours to the smallest of them.
+
+    After the step before, a node has few smaller neighbours, so its rows may meet in one task.
+    """
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     smallest = _smallest_neighbour(down)
-    tied = salted_join(down, smallest, ["u"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    tied = down.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return tied.union(smallest.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
 
 
