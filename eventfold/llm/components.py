@@ -39,7 +39,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     until nothing changes, which takes about as many turns as the logarithm of the longest path. Every turn is
     checkpointed, so a lost executor costs one turn at most.
     """
-    edges = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v")
+    # Every turn reads its edges several times, so the links are worked out once before.
+    edges = cut_lineage(links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v"))
     before = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
