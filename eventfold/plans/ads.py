@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventfold.functions.core import keyed_unit, local_fields
+from eventfold.operators.ranking import global_positions
 from eventfold.operators.skew import salted_join
 from eventfold.operators.stats import mode_of, quantile_row
 from eventfold.sources.sinks import store, write_by_class as write_classes
@@ -25,8 +26,6 @@ MEAN_FILLED = ("shop_review_positive_rate", "shop_score_service", "shop_score_de
 CORRELATED = ("item_price_level", "item_sales_level", "user_star_level", "shop_score_service", "is_trade")
 NEGATIVE_KEEP = 0.1
 POSITIVE_COPIES = 3
-# Largest category domain the indicator job will build columns for.
-MAX_DOMAIN = 100000
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +139,13 @@ def category_parts() -> F.Column:
 def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 row per impression and category of the shared domain of all category lists.
 
-    The domain is fitted first (distinct category ids, checked against a
-    size bound) and applied as a literal array, the way an indicator
-    encoder is fitted and then applied.
+    Every impression has a row for every category, so the result is as large as both together. The domain stays
+    a table of its own.
     """
     ads = impressions(spark, data_dir).select("instance_id", category_parts().alias("_cats"))
-    domain_df = ads.select(F.explode("_cats").alias("c")).distinct()
-    domain = sorted(r.c for r in domain_df.limit(MAX_DOMAIN + 1).collect())
-    if len(domain) > MAX_DOMAIN:
-        raise ValueError(f"category domain larger than {MAX_DOMAIN}")
-    values = F.array(*[F.lit(v) for v in domain]) if domain else F.array().cast("array<string>")
-    return ads.select("instance_id", F.explode(F.transform(values, lambda v: F.struct(
-        v.alias("category"), F.array_contains(F.col("_cats"), v).cast("int").alias("flag")))).alias("_e")).select(
-        "instance_id", "_e.category", "_e.flag")
+    domain = ads.select(F.explode("_cats").alias("category")).distinct()
+    return ads.crossJoin(domain).select(
+        "instance_id", "category", F.coalesce(F.array_contains("_cats", F.col("category")), F.lit(False)).cast("int").alias("flag"))
 
 
 MULTI_HOT_SQL = """
@@ -284,3 +277,23 @@ SELECT 'ads', instance_id, CASE WHEN user_age_level = -1 THEN (SELECT user_age_l
   ELSE user_age_level END::DOUBLE
 FROM (SELECT DISTINCT instance_id, user_age_level FROM ad_impressions)
 """
+
+
+def shuffle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions that led to a trade and those that didn't, merged into one table in reproducible random order.
+
+    The order is that of a hash of the instance, so it doesn't depend on how the input is ordered or split. The
+    merged table is written in that order.
+    """
+    rows = read_table(spark, data_dir, "ad_impressions").select("instance_id", "is_trade")
+    classes = [rows.where(F.col("is_trade") == value) for value in (1, 0)]
+    merged = classes[0].unionByName(classes[1]).withColumn("_key", F.md5(F.concat(F.lit("7:"), F.col("instance_id").cast("string"))))
+    numbered = global_positions(merged, ["_key", "instance_id", "is_trade"], "_at")
+    return store(numbered.select((F.col("_at") + 1).alias("position"), "instance_id", "is_trade").orderBy("position"),
+                 "shuffle_merge")
+
+
+SHUFFLE_MERGE_SQL = """
+SELECT row_number() OVER (ORDER BY md5('7:' || instance_id) NULLS FIRST, instance_id, is_trade) AS position, instance_id, is_trade
+FROM ad_impressions WHERE is_trade IN (0, 1)
+"""

@@ -85,14 +85,14 @@ def offer_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*rows.columns)
 
 
-_SNAPSHOTS_SQL = """
+SNAPSHOTS_SQL = """
 snaps(snapshot, h_start, h_end, w_start, w_end) AS (VALUES
   ('A', DATE '2025-01-01', DATE '2025-04-13', DATE '2025-04-14', DATE '2025-05-14'),
   ('B', DATE '2025-02-01', DATE '2025-05-14', DATE '2025-05-15', DATE '2025-06-15'))"""
 
 # Training rows: every coupon receipt of a label window with its history counts.
 OFFER_TRAINING_TABLE_SQL = f"""
-WITH {VALID_OFFLINE}, {_SNAPSHOTS_SQL},
+WITH {VALID_OFFLINE}, {SNAPSHOTS_SQL},
 hist AS (
   SELECT s.snapshot, v.* FROM valid_offline v JOIN snaps s
   ON v.date_pay BETWEEN s.h_start AND s.h_end
@@ -316,7 +316,7 @@ def label_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_WINDOW_ACTIVITY_SQL = f"""
-WITH {VALID_OFFLINE}, {_SNAPSHOTS_SQL}
+WITH {VALID_OFFLINE}, {SNAPSHOTS_SQL}
 SELECT s.snapshot, v.user_id, count(*) AS received, count(DISTINCT v.coupon_id) AS coupons,
   count(DISTINCT v.merchant_id) AS merchants
 FROM valid_offline v JOIN snaps s ON v.coupon_id IS NOT NULL AND v.date_received BETWEEN s.w_start AND s.w_end
