@@ -85,6 +85,26 @@ def _class_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _sums_by_row(error: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct weight rows among ``rows``, how often each comes, and the sum of its lines of ``error``.
+
+    Rows that come up to 16 times are summed together, one line of each at a time; the others one by one.
+    """
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    ordered = rows[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    times = np.diff(np.append(begins, len(rows)))
+    sums = error.take(order[begins], axis=0)
+    few, step = np.flatnonzero((times > 1) & (times <= 16)), 1
+    while len(few):
+        sums[few] += error.take(order[begins[few] + step], axis=0)
+        step += 1
+        few = few[times[few] > step]
+    for i in np.flatnonzero(times > 16):
+        sums[i] = error.take(order[begins[i]: begins[i] + times[i]], axis=0).sum(axis=0)
+    return ordered[begins], times, sums
+
+
 def _train_on(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """Gradient steps with a step size of its own for each weight, a batch of tokens at a time; counts uses of each row."""
     for at in range(0, len(classes), BATCH):
@@ -92,12 +112,11 @@ def _train_on(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, featur
         error = _class_shares(weights, rows)
         error[np.arange(len(targets)), targets] -= 1
         for column in rows:
-            order = np.argsort(column, kind="stable")
-            touched, begins, times = np.unique(column[order], return_index=True, return_counts=True)
+            touched, times, slope = _sums_by_row(error, column)
             uses[touched] += times
-            slope = np.add.reduceat(error.take(order, axis=0), begins, axis=0)
-            squares[touched] += slope * slope
-            weights[touched] -= rate * slope / np.sqrt(squares[touched] + 1e-3)
+            seen = squares.take(touched, axis=0) + slope * slope
+            squares[touched] = seen
+            weights[touched] -= np.float32(rate) * slope / np.sqrt(seen + np.float32(1e-3))
 
 
 class WordCounts:
