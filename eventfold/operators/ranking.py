@@ -83,3 +83,14 @@ def global_positions(df: DataFrame, order: list, out: str = "pos") -> DataFrame:
     # One row per partition of the sort: a bounded table, safe to broadcast.
     return local.join(F.broadcast(offsets), "_pid").withColumn(
         out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_offset")
+
+
+def coupon_aucs(scored: DataFrame) -> DataFrame:
+    """AUC of every coupon with both labels, and their unweighted mean on each row.
+
+    ``scored`` has user_id, coupon_id, day, label (1 or 0) and score, one row per receipt. Rows without a label or
+    score are left out; repeated rows count each time. Ties are worth one half.
+    """
+    known = scored.where(F.col("label").isNotNull() & F.col("score").isNotNull())
+    per_coupon = auc_from_counts(known, ["coupon_id"], "label", "score").where(F.col("auc").isNotNull())
+    return per_coupon.crossJoin(F.broadcast(per_coupon.agg(F.avg("auc").alias("mean_auc"))))  # one row
