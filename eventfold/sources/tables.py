@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "word_vectors": "line_no bigint, line string",
 }
 
 
