@@ -3,12 +3,14 @@
 A page is parsed into a tree. Menus, footers, adverts, forms, comment sections and the like are cut off by their
 element or by the words in their class, id and role. Every remaining paragraph then passes points for its length
 and its commas to its ancestors, half as many with each step up, and a container loses the share of its text that
-lies in links. The best container is kept, with the siblings that look like parts of the same text.
+lies in links. The best container is kept, with all that stands beside it and holds running text, whatever its
+length: the sections of one text often have containers of their own.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -40,16 +42,20 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 #: An element of these isn't ended by what opens within it.
 SCOPES = frozenset("article aside blockquote body button dl div footer header html main nav ol section table td th ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = frozenset("p pre blockquote".split())
+#: Characters from which text that stands in another element than a paragraph counts as running text.
+RUNNING_TEXT = 100
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "text_length", "link_length")
+    __slots__ = ("tag", "parent", "children", "dropped", "points", "text_length", "link_length", "prose")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.points = 0.0
         self.text_length = self.link_length = 0
+        self.prose = False
 
 
 def _beside_the_text(tag: str, attributes: list[tuple[str, str | None]], open_element: Element) -> bool:
@@ -156,17 +162,31 @@ def _score(root: Element) -> list[Element]:
         holds_text = element.tag in BLOCKS and any(
             isinstance(c, str) and c.strip() or not isinstance(c, str) and c.tag not in BLOCKS and c.text_length for c in element.children)
         if holds_text and element.text_length:
-            text = "".join(_blocks(element)) if element.tag in ("p", "pre", "blockquote") else ""
+            text = "".join(_blocks(element)) if element.tag in PARAGRAPHS else ""
             points = 1 + text.count(",") + min(element.text_length / 100, 3)
             above = element.parent or element
             while above is not None and points > 0.1:
                 above.points += points
                 above, points = above.parent, points / 2
+            if element.tag in PARAGRAPHS or element.text_length >= RUNNING_TEXT:
+                holder = element if 2 * element.link_length < element.text_length else None
+                while holder is not None and not holder.prose:
+                    holder.prose = True
+                    holder = holder.parent
     for element in elements:
         element.points *= 1 - element.link_length / max(element.text_length, 1)
     return [e for e in elements if e.points > 0]
 
 
+def _belongs(element: Element, best: Element) -> bool:
+    """Whether an element beside the best container is a part of the text."""
+    if element.dropped:
+        return False
+    links = element.link_length / max(element.text_length, 1)
+    return element.tag in HEADINGS or element.prose and links < 0.5 or element.points >= max(10, best.points / 5) or (
+        element.tag in ("ul", "ol", "table") and element.text_length > 0 and links < 0.25)
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     if not html:
@@ -179,23 +199,23 @@ def main_text(html: str | None) -> str:
         return ""
     best = max(scored, key=lambda e: e.points)
     outer = best
-    while outer is not None:
-        if outer.tag in ("article", "main"):
-            best = outer
-            break
+    while outer is not None and outer.tag not in ("article", "main"):
         outer = outer.parent
-    if best.parent is None:
-        return "\n".join(_blocks(best))
-    kept = []
-    for sibling in best.parent.children:
-        if isinstance(sibling, str):
-            continue
-        links = sibling.link_length / max(sibling.text_length, 1)
-        if sibling is best or not sibling.dropped and (
-                sibling.points >= max(10, best.points / 5) or sibling.tag in HEADINGS
-                or sibling.tag in ("p", "pre", "blockquote", "ul", "ol", "table") and sibling.text_length and links < 0.25):
-            kept += _blocks(sibling)
-    return "\n".join(kept)
+    best = outer or best
+    # An article or main element says itself where the text ends. Else the text goes as far up as running text is found.
+    top, at = best.parent, best
+    while outer is None and at.parent is not None:
+        if any(c is not at and not isinstance(c, str) and c.prose and _belongs(c, best) for c in at.parent.children):
+            top = at.parent
+        at = at.parent
+    parts, at = deque([_blocks(best)]), best
+    while at is not top and at.parent is not None:
+        beside = at.parent.children
+        place = next(i for i, c in enumerate(beside) if c is at)
+        parts.extendleft(_blocks(c) for c in reversed(beside[:place]) if not isinstance(c, str) and _belongs(c, best))
+        parts.extend(_blocks(c) for c in beside[place + 1:] if not isinstance(c, str) and _belongs(c, best))
+        at = at.parent
+    return "\n".join(line for part in parts for line in part)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", out: str = "text") -> DataFrame:

@@ -19,6 +19,16 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(PAGE) == "A & B\nFirst, with bold text\none\ntwo\nSecond paragraph, with commas, and more."
 
 
+def test_short_sections_without_an_article_element_are_kept():
+    long, short = [f"Long section {i} " + "word " * 60 for i in range(5)], [f"Short section {i} " + "word " * 60 for i in range(2)]
+    sections = ["".join(f"<p>{p}</p>" for p in s) for s in (long, short)]
+    expected = "\n".join(p.strip() for p in long + short)
+    menu = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"
+    assert main_text(f"<body>{menu}<div><div>{sections[0]}</div><div>{sections[1]}</div></div>{menu}") == expected
+    assert main_text(f"<body>{menu}<section><div>{sections[0]}</div></section><section><div>{sections[1]}</div></section>{menu}") == expected
+    assert main_text(f"<body><div>{sections[0]}</div><div>{short[0]}<br>{short[1]}</div>{menu}").split() == expected.split()
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = {None: "", "": "", "plain": "plain", "<p>a<p>b": "a\nb", "<script>x</script>": "", "<<<": "<<<", "<div>" * 30_000 + "deep": "deep",
              "<p>" + "long " * 50_000: ("long " * 50_000).strip()}
