@@ -1,7 +1,8 @@
 """Turn raw documents into clean, encoded training text.
 
 Each stage is a function of (spark, docs, data_dir) that works on all that the stage before it kept. All but the
-last return the columns of ``documents``. Rows that share a doc_id are one document and stay or go together.
+last return the columns of ``documents`` and ``_row_key``, a number of its own for every row. Each row stays or goes
+by its own text, so ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -13,44 +14,52 @@ from eventfold.llm.byte_bpe import decode_tokens, encode_texts, load_bpe
 from eventfold.llm.contamination import find_passages
 from eventfold.llm.language import UNDETERMINED, identify_language, train
 from eventfold.llm.near_duplicates import near_duplicates
-from eventfold.llm.quality import rate_documents
+from eventfold.llm.quality import fit_quality, held_out, measure_texts, score_quality
+from eventfold.session import cut_lineage
+
+ROW_KEY = "_row_key"
 
 #: A document goes if no language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """With the id as a text that is never NULL, so that documents without an id are matched as well."""
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """With a key for every row. It is made once and stored, since Spark may number rows anew each time it reads them."""
+    return docs if ROW_KEY in docs.columns else cut_lineage(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected ones."""
-    return _keyed(docs).join(_keyed(rejected).select("_key"), "_key", "left_anti").drop("_key")
+    """The rows whose key isn't among the rejected ones."""
+    return docs.join(rejected.select(ROW_KEY), ROW_KEY, "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the stored labels, finds poor."""
-    return _without(docs, rate_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).where("predicted = 0"))
+    docs = _numbered(docs)
+    measured = measure_texts(docs.select(F.struct("doc_id", ROW_KEY).alias("id"), "text"), "id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    model = fit_quality(measured.select("id.doc_id", "measures").withColumnRenamed("doc_id", "id"), labels)
+    return _without(docs, score_quality(measured, model).where("score < 0.5").select(f"id.{ROW_KEY}"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those that resemble no language."""
-    found = identify_language(docs, train(docs))
+    docs = _numbered(docs)
+    found = identify_language(docs, train(docs, ROW_KEY), ROW_KEY)
     return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id, and one row of it."""
-    copies = _keyed(near_duplicates(docs).where("NOT kept")).select("_key")
-    # Both steps go by the key, so the texts are shuffled once.
-    unique = _keyed(docs).withColumn("_text", F.xxhash64("text")).join(copies, "_key", "left_anti")
-    return unique.dropDuplicates(["_key", "_text"]).drop("_key", "_text")
+    """Keep one row of each group of near-duplicates, the one with the smallest id; a missing id comes last."""
+    docs = _numbered(docs)
+    ordered = docs.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_KEY).alias("id"), "text")
+    return _without(docs, near_duplicates(ordered, "id").where("NOT kept").select(f"id.{ROW_KEY}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("n_hit > 0"))
+    docs = _numbered(docs)
+    return _without(docs, find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), ROW_KEY).where("n_hit > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
