@@ -7,6 +7,8 @@ by its own text, so ids may repeat or be missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from eventfold.llm.contamination import find_passages
 from eventfold.llm.language import UNDETERMINED, identify_language, train
 from eventfold.llm.near_duplicates import near_duplicates
 from eventfold.llm.quality import fit_quality, held_out, measure_texts, score_quality
-from eventfold.session import cut_lineage
+from eventfold.session import cut_lineage, output_path
 
 ROW_KEY = "_row_key"
 
@@ -80,8 +82,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+    """Apply all stages to the stored documents.
+
+    What a stage keeps is written to a folder of this run below the session's output folder and read back for the
+    next one, so that no stage works out the earlier ones again. The tables stay there.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
-    return docs
+    folder = output_path(spark, f"corpus_pipeline/{uuid.uuid4().hex}")
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return STAGES[-1][1](spark, docs, data_dir)

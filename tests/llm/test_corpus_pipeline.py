@@ -48,3 +48,16 @@ def test_one_row_of_each_group_of_copies_is_kept_whatever_its_id(spark, folder):
     assert kept(spark, folder, corpus_pipeline.drop_near_duplicates, rows) == sorted([copied, other, *unique])
     docs = spark.createDataFrame([(i, copied, "xx", "web") for i in (None, 9, 8)], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()] == [8]
+
+
+def test_each_stage_reads_what_the_one_before_it_wrote(spark, tmp_path, monkeypatch):
+    spark.range(10).write.parquet(f"{tmp_path}/documents.parquet")
+    read = []
+
+    def drop_first(spark, docs, data_dir):
+        read.append({f.rsplit("/", 2)[-2] for f in docs.inputFiles()})
+        return docs.where(f"id >= {len(read)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first), ("three", drop_first)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 7
+    assert read == [{"documents.parquet"}, {"one"}, {"two"}]
