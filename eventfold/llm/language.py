@@ -19,8 +19,8 @@ from eventfold.llm.words import text_chunks
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled windows taken per language, and languages learned at most (the most frequent ones).
-WINDOWS_PER_LANGUAGE, LANGUAGES = 3000, 200
+#: Labelled windows taken per language. Every language that has a label is learned.
+WINDOWS_PER_LANGUAGE = 3000
 UNDETERMINED = "und"
 _REACH = max(WIDTHS) - 1
 
@@ -113,8 +113,8 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     text, label = F.col(text_column), F.col(label_column)
     usable = docs.where(label.isNotNull() & text.rlike(r"\p{L}")).select(
         label.alias("label"), F.pmod(F.xxhash64(id_column), F.lit(1 << 30)).alias("draw"), text.alias("text"))
-    counts = docs.where(label.isNotNull()).groupBy(label.alias("label")).count().orderBy(F.desc("count"), "label").limit(LANGUAGES)
-    # One row per language and never more than LANGUAGES of them.
+    counts = docs.where(label.isNotNull()).groupBy(label.alias("label")).count()
+    # One row per language.
     chosen = usable.join(F.broadcast(counts), "label").where(
         F.col("draw") / 2**30 < WINDOWS_PER_LANGUAGE / F.col("count"))
     start = F.pmod(F.col("draw"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))) + 1

@@ -221,6 +221,12 @@ def test_language_is_told_on_held_out_texts(spark):
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"text {i} of a language", f"l{i % 230:03}") for i in range(500)]
+    network = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert network.languages == [f"l{i:03}" for i in range(230)]
+
+
 def test_quality_is_told_on_held_out_texts(spark):
     rng = random.Random(6)
     good = lambda: " ".join(sentence(rng, rng.randrange(20, 90), 5_000)).capitalize() + "."
