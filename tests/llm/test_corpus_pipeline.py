@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -61,3 +62,13 @@ def test_each_stage_reads_what_the_one_before_it_wrote(spark, tmp_path, monkeypa
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first), ("three", drop_first)])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 7
     assert read == [{"documents.parquet"}, {"one"}, {"two"}]
+
+
+def test_texts_in_no_learned_language_go(spark, folder, sf001):
+    rng = random.Random(5)
+    stored = spark.read.parquet(f"{sf001}/documents.parquet").select(F.lit(1).cast("long").alias("doc_id"), "text", "lang", F.lit("web").alias("source"))
+    letters = [(None, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=1500)), None, "none") for _ in range(40)]
+    found = corpus_pipeline.keep_known_languages(spark, stored.union(spark.createDataFrame(letters, SCHEMA)), folder)
+    kept = {r.source: r["count"] for r in found.groupBy("source").count().collect()}
+    assert kept["web"] >= 0.98 * stored.count()
+    assert kept.get("none", 0) <= 20
