@@ -8,9 +8,13 @@ can reload it and score new rows. Probabilities are read with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
+    GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 from eventfold.session import output_path
 
 SEED = 7
+#: Fewest training rows that are worth a task of their own.
+ROWS_PER_TASK = 10_000
 
 
 def fill_features(df: DataFrame, features: list[str], value: float = -1.0) -> DataFrame:
@@ -29,7 +35,7 @@ def fill_features(df: DataFrame, features: list[str], value: float = -1.0) -> Da
 
 
 def classifier(kind: str, label: str = "label", weight: str | None = None, **params):
-    """An MLlib binary classifier by short name: gbt, rf, lr (with ``penalty`` 'l1' or 'l2') or mlp."""
+    """An MLlib binary classifier by short name: gbt, rf, lr (with ``penalty`` 'l1' or 'l2'), svm or mlp."""
     common = {"featuresCol": "features", "labelCol": label}
     if kind == "gbt":
         est = GBTClassifier(maxIter=params.get("trees", 30), maxDepth=params.get("depth", 5),
@@ -42,12 +48,14 @@ def classifier(kind: str, label: str = "label", weight: str | None = None, **par
         l1 = params.get("penalty", "l2") == "l1"
         est = LogisticRegression(regParam=params.get("reg", 0.01), elasticNetParam=1.0 if l1 else 0.0,
                                  maxIter=params.get("iters", 100), **common)
+    elif kind == "svm":
+        est = LinearSVC(regParam=params.get("reg", 0.01), maxIter=params.get("iters", 100), **common)
     elif kind == "mlp":
         est = MultilayerPerceptronClassifier(layers=params["layers"], maxIter=params.get("iters", 200), seed=SEED,
                                              **common)
     else:
         raise ValueError(f"unknown classifier {kind}")
-    if weight is not None and kind in ("gbt", "rf", "lr"):
+    if weight is not None and kind in ("gbt", "rf", "lr", "svm"):
         est = est.setWeightCol(weight)
     return est
 
@@ -93,6 +101,20 @@ def predicted_value(model: PipelineModel, df: DataFrame, out: str = "prediction_
     return scored.drop("features", "features_raw", "prediction").withColumnRenamed("_pred", out)
 
 
+def gathered(train: DataFrame, rows: int) -> DataFrame:
+    """Training rows in no more partitions than they need. Trees take a Spark job per level, so idle tasks add up."""
+    return train.coalesce(max(rows // ROWS_PER_TASK, 1))
+
+
+def fit_together(spark, fits: list[Callable], at_once: int = 8) -> list:
+    """Run independent fits side by side and return their results in order.
+
+    One fit is a long row of short Spark jobs, so a single one leaves most of a cluster idle.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda fit: inheritable_thread_target(spark)(fit)(), fits))
+
+
 def save_and_reload(model: PipelineModel, name: str, spark) -> PipelineModel:
     """Save a fitted pipeline under the output folder (replacing it) and load it back."""
     path = output_path(spark, f"models/{name}")

@@ -37,19 +37,35 @@ def _join_null_safe(df: DataFrame, ranked: DataFrame, groups: list[str], value:
     return df.join(r, cond, "left").drop("_v", *[f"_g_{g}" for g in groups])
 
 
+def running_sum(rows: DataFrame, groups: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows of the group that come before in ``order``; 0 for the first.
+
+    Rows are dealt to ranges of (group, order), so a large group spans many tasks. Each range is summed up on its own and
+    raised by the totals of the group's ranges before it. ``order`` must not repeat within a group. The ranges are
+    checkpointed, since Spark may draw others when it reads the rows again.
+    """
+    ranged = cut_lineage(rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
+    before = F.coalesce(F.sum(value).over(Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_range").alias("_of_range"),
+                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups] + [F.col("_range") == F.col("_of_range")]
+    return ranged.withColumn("_before", before).join(offsets, same).withColumn(out, F.col("_before") + F.col("_offset")).select(*rows.columns, out)
+
+
 def auc_from_counts(scored: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
     """AUC per group: share of (positive, negative) pairs ranked right, ties worth one half.
 
     Rows are collapsed to positive and negative counts per (group, score); a
-    running sum over the distinct scores of each group gives the negatives
-    below each score. Groups missing a class get a NULL AUC.
+    distributed running sum gives the negatives below each score, so no task
+    holds all scores of a group. Groups missing a class get a NULL AUC.
     """
     counts = scored.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) != 1).alias("_neg"),
     )
-    w = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    counts = running_sum(counts, groups, score, "_neg", "_neg_below")
     per_group = counts.groupBy(*groups).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),

@@ -3,9 +3,9 @@
 ``group_quantiles`` gives exact quantiles with linear interpolation at
 position p(n-1) (the common "type 7" definition; the median of an even count
 is the mean of the two middle values). Instead of gathering each group's
-values into one buffer, it sorts all values once across the cluster, reads
-each group's start position and size, and fetches only the two order
-statistics around each requested position by an equi-join on position.
+values into one buffer, it counts every distinct value, sums the counts up in
+order across the cluster, and picks the values that hold the two places around
+each requested quantile.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.operators.ranking import global_positions
+from eventfold.operators.ranking import running_sum
+from eventfold.operators.skew import salted_join
 
 
 def _pname(p: float) -> str:
@@ -21,7 +22,7 @@ def _pname(p: float) -> str:
 
 
 def group_quantiles(df: DataFrame, groups: list[str], value: str, probs, names=None) -> DataFrame:
-    """One row per group with exact interpolated quantiles of ``value`` (NULLs ignored).
+    """One row per group with exact interpolated quantiles of ``value`` (NULLs ignored, as are rows with a NULL group).
 
     Output columns are ``groups`` then one column per probability, named by
     ``names`` or ``q0_25``-style names.
@@ -33,22 +34,22 @@ def group_quantiles(df: DataFrame, groups: list[str], value: str, probs, names=N
         gcols = ["_g"]
     else:
         gcols = list(groups)
-    pos = global_positions(rows, [*[F.col(g) for g in gcols], F.col("_v")], "_pos")
-    sizes = pos.groupBy(*gcols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(*gcols, "_start", "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for i, p in enumerate(probs)
-    ])).alias("_t"))
-    targets = targets.select(
-        *gcols, F.col("_t.i").alias("_i"), F.col("_t.h").alias("_h"),
-        (F.col("_start") + F.floor(F.col("_t.h"))).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.ceil(F.col("_t.h"))).cast("bigint").alias("_hi"),
-    )
-    values = pos.select(F.col("_pos"), F.col("_v"))
-    lo = values.withColumnsRenamed({"_pos": "_lo", "_v": "_vlo"})
-    hi = values.withColumnsRenamed({"_pos": "_hi", "_v": "_vhi"})
-    picked = targets.join(lo, "_lo").join(hi, "_hi").select(
-        *gcols, "_i",
-        (F.col("_vlo") + (F.col("_h") - F.floor(F.col("_h"))) * (F.col("_vhi") - F.col("_vlo"))).alias("_q"))
+    counts = rows.groupBy(*gcols, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_sum(counts, gcols, "_v", "_n", "_start")
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_size") - 1)).alias("h")) for i, p in enumerate(probs)])
+    targets = counts.groupBy(*gcols).agg(F.sum("_n").alias("_size")).select(*gcols, places.alias("_t"))
+
+    def weight(t: Column) -> Column:
+        """How much of this value goes into the quantile between its two neighbouring places."""
+        def holds(place: Column) -> Column:
+            return (F.col("_start") <= place) & (place < F.col("_start") + F.col("_n"))
+
+        above = t["h"] - F.floor(t["h"])
+        return F.when(holds(F.floor(t["h"])), 1 - above).otherwise(0.0) + F.when(holds(F.ceil(t["h"])), above).otherwise(0.0)
+
+    near = salted_join(placed, targets, gcols).select(
+        *gcols, "_v", F.explode(F.transform("_t", lambda t: F.struct(t["i"].alias("i"), weight(t).alias("w")))).alias("_p")).where("_p.w > 0")
+    picked = near.groupBy(*gcols, F.col("_p.i").alias("_i")).agg(F.sum(F.col("_v") * F.col("_p.w")).alias("_q"))
     wide = picked.groupBy(*gcols).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(n)
                                         for i, n in enumerate(names)])
     if not groups:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
@@ -37,6 +36,7 @@ FORECAST_CUTOFF = dt.date(2025, 12, 1)
 VALIDATION_CUTOFF = dt.date(2025, 11, 1)
 TRAIN_CUTOFFS = (dt.date(2025, 9, 1), dt.date(2025, 10, 1))
 AGE_BOUNDS = (18.0, 60.0)
+MOST_ROUNDS = 40
 
 
 def _prev_month(d: dt.date) -> dt.date:
@@ -134,7 +134,8 @@ def loan_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = training_rows(spark, data_dir, VALIDATION_CUTOFF)
     model = ml.fit(train, LOAN_FEATURES, est)
     scored = ml.predicted_value(model, valid, "_p").withColumn("_p", F.greatest("_p", F.lit(0.0)))
-    report = scored.agg(rmse(scored, "_p").alias("rmse"), rmse(scored, "sum_last").alias("previous_month_rmse")).select(
+    scored = scored.withColumn("_last", F.greatest("sum_last", F.lit(0.0)))  # without earlier loans: borrowed nothing
+    report = scored.agg(rmse(scored, "_p").alias("rmse"), rmse(scored, "_last").alias("previous_month_rmse")).select(
         F.lit("2025-11").alias("validated_on"), "rmse", "previous_month_rmse")
     final_train = train.unionByName(valid.select(*train.columns))
     final = ml.save_and_reload(ml.fit(final_train, LOAN_FEATURES, est), "loan_demand_forecast", spark)
@@ -228,17 +229,32 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(table, "reg_param double, cv_rmse double, chosen boolean")
 
 
+def error_by_round(rows: DataFrame, features: list[str], rounds: int, depth: int = 3) -> list[float]:
+    """Root mean squared error after each boosting round: the mean over folds, each scored by a model that never saw it."""
+    def fit_fold(f: int) -> list[float]:
+        model = ml.fit(rows.where(F.col("fold") != f), features, ml.regressor("gbt", trees=rounds, depth=depth))
+        unseen = model.stages[0].transform(rows.where(F.col("fold") == f))
+        return [e ** 0.5 for e in model.stages[-1].evaluateEachIteration(unseen, "squared")]
+
+    errors = ml.fit_together(rows.sparkSession, [lambda f=f: fit_fold(f) for f in range(FOLDS)])
+    return [sum(by_fold) / FOLDS for by_fold in zip(*errors)]
+
+
 def early_stopped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosting rounds found on a hash holdout with early stopping, then a refit on all rows with that count."""
-    rows = cut_lineage(given_label_rows(spark, data_dir).withColumn("_valid", keyed_unit("uid") < HOLDOUT_FRACTION))
-    probe = GBTRegressor(maxIter=200, maxDepth=3, stepSize=0.1, validationIndicatorCol="_valid", validationTol=0.0001,
-                         seed=ml.SEED, featuresCol="features", labelCol="label")
-    found = ml.fit(rows, LOAN_FEATURES, probe).stages[-1].getNumTrees
-    refit = GBTRegressor(maxIter=found, maxDepth=3, stepSize=0.1, seed=ml.SEED, featuresCol="features", labelCol="label")
-    model = ml.save_and_reload(ml.fit(rows, LOAN_FEATURES, refit), "early_stopped_fit", spark)
-    scored = ml.predicted_value(model, rows.filter(F.col("_valid")), "_p")
-    return scored.agg(rmse(scored, "_p").alias("holdout_rmse")).select(
-        F.lit(found).alias("rounds"), "holdout_rmse")
+    """How many boosting rounds to train, by the error of every round over five folds, and the error that results.
+
+    A fifth of the borrowers takes no part in the choice; a model trained on the others with the chosen count is
+    scored on them. The model that is saved has the same count and learns from all. The error of every round is written.
+    """
+    rows = cut_lineage(folds(given_label_rows(spark, data_dir)).withColumn("_valid", keyed_unit("uid") < HOLDOUT_FRACTION))
+    train, hold = rows.filter(~F.col("_valid")), rows.filter(F.col("_valid"))
+    errors = error_by_round(train, LOAN_FEATURES, MOST_ROUNDS)
+    found = errors.index(min(errors)) + 1
+    store(spark.createDataFrame([(i + 1, e) for i, e in enumerate(errors)], "round int, rmse double"), "early_stopped_fit_metrics")
+    chosen = ml.regressor("gbt", trees=found, depth=3)
+    checked = ml.predicted_value(ml.fit(train, LOAN_FEATURES, chosen), hold, "_p")
+    ml.save_and_reload(ml.fit(rows, LOAN_FEATURES, chosen), "early_stopped_fit", spark)
+    return checked.agg(rmse(checked, "_p").alias("holdout_rmse")).select(F.lit(found).alias("rounds"), "holdout_rmse")
 
 
 def stack_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.legacy.javaCharsets", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

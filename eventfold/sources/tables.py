@@ -38,6 +38,11 @@ SCHEMAS: dict[str, str] = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "word_vectors": "line_no bigint, line string",
+    "health_exams": "exam_id bigint, sex string, age int, exam_date string, clinic string, smoking string, "
+    "triglyceride double, cholesterol double, hdl double, ldl double, alt double, ast double, urea double, "
+    "creatinine double, uric_acid double, white_cells double, haemoglobin double, hepatitis_antigen double, glucose double",
+    "spectra": "spectrum_id bigint, flux array<double>",
+    "spectrum_index": "spectrum_id bigint, class string",
 }
 
 

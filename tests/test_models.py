@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.ml import PipelineModel
 
+from eventfold.functions.core import keyed_unit
+from eventfold.operators import models as ml
 from eventfold.plans import ad_models, loan_models, vector_models
 from eventfold.session import output_path
 
@@ -67,3 +69,20 @@ def test_text_classifier_holdout(spark, folder):
     assert m.auc >= 0.5
     assert 0 < m.best_f1 <= 1
     assert out.filter("probability < 0 or probability > 1").count() == 0
+
+
+def test_rounds_are_chosen_and_checked_on_rows_the_model_never_saw(spark, folder):
+    (found,) = loan_models.early_stopped_fit(spark, folder).collect()
+    errors = {r.round: r.rmse for r in spark.read.parquet(output_path(spark, "early_stopped_fit_metrics")).collect()}
+    assert min(errors, key=lambda r: (errors[r], r)) == found.rounds
+    rows = loan_models.given_label_rows(spark, folder).withColumn("_valid", keyed_unit("uid") < 0.2)
+    saved = PipelineModel.load(output_path(spark, "models/early_stopped_fit"))
+    assert saved.stages[-1].getNumTrees == found.rounds
+    seen = ml.predicted_value(saved, rows.where("_valid"), "_p")
+    assert found.holdout_rmse > seen.agg(loan_models.rmse(seen, "_p")).first()[0]
+
+
+def test_borrowers_without_earlier_loans_count_as_zero_in_the_baseline(spark, folder):
+    rows = loan_models.training_rows(spark, folder, loan_models.VALIDATION_CUTOFF).select("label", "sum_last").collect()
+    expected = (sum((max(r.sum_last, 0) - r.label) ** 2 for r in rows) / len(rows)) ** 0.5
+    assert metrics(spark, "loan_demand_forecast").previous_month_rmse == pytest.approx(expected)
