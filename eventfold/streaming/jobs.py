@@ -24,7 +24,7 @@ from eventfold.streaming.sinks import (
 )
 
 # One step beyond the promised lateness: a row exactly as old as the watermark is dropped.
-OFFER_LATENESS = "61 days"
+OFFER_LATENESS = "181 days"
 BEHAVIOUR_LATENESS = "48 hours 1 second"
 AD_LATENESS = "24 hours 1 second"
 DRIVING_LATENESS_SECONDS = 3600
@@ -45,7 +45,7 @@ def valid_offline_stream(raw: DataFrame) -> DataFrame:
 
 
 def offer_daily_counts(spark: SparkSession, landing: str, name: str = "offer_daily_stream_counts") -> DataFrame:
-    """Per merchant and receipt day: received, used and timely coupon rows, counting rows up to 60 days late."""
+    """Per merchant and receipt day: received, used and timely coupon rows, counting rows up to 180 days late."""
     rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing))
     coupons = rows.filter(F.col("kind").isin("unused", "used")).withColumn(
         "_et", F.col("date_received").cast("timestamp")).withWatermark("_et", OFFER_LATENESS)
@@ -145,8 +145,8 @@ def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_ses
     return closed.unionByName(open_now).select("terminal_no", "session_start", "session_end", "points")
 
 
-#: Micro-batches after which their changes are merged into the stored profile, and arrival files in each.
-MERGE_EVERY, PROFILE_FILES = 20, 6
+#: Micro-batches after which their changes are merged into the stored profile.
+MERGE_EVERY = 20
 
 
 def _profile_of(rows: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
 
 
 def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_profile_upsert") -> DataFrame:
-    """Keep a per-user coupon profile current by merging each micro-batch of offline rows into it.
+    """Keep a per-user coupon profile current by merging each arriving file of offline rows into it.
 
     A micro-batch writes only the changes of the users that it touches. Every ``MERGE_EVERY`` batches the stored
     profile and the changes since are merged into a new one, so that the cost of a batch follows its own size.
@@ -191,6 +191,6 @@ def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_p
             merged = merge_profiles(spark.read.schema(schema).parquet(*older, *changes))
             merged.write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
 
-    raw = read_arrivals(spark, "offline_offers", landing, PROFILE_FILES)
+    raw = read_arrivals(spark, "offline_offers", landing)
     run_to_end(raw.writeStream.foreachBatch(step), name, spark)
     return current(spark, spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0])
