@@ -184,13 +184,13 @@ def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_p
         return merge_profiles(session.read.schema(schema).parquet(*folders))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _profile_of(valid_offline_stream(batch)).write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
+        _profile_of(batch).write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
         if (batch_id + 1) % MERGE_EVERY == 0:
             older = [batch_folder(f"{path}/profiles", batch_id - MERGE_EVERY)] if batch_id >= MERGE_EVERY else []
             changes = [batch_folder(f"{path}/changes", i) for i in range(batch_id + 1 - MERGE_EVERY, batch_id + 1)]
             merged = merge_profiles(spark.read.schema(schema).parquet(*older, *changes))
             merged.write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
 
-    raw = read_arrivals(spark, "offline_offers", landing)
-    run_to_end(raw.writeStream.foreachBatch(step), name, spark)
+    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing))
+    run_to_end(rows.writeStream.foreachBatch(step), name, spark)
     return current(spark, spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0])
