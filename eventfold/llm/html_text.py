@@ -1,10 +1,10 @@
 """Extract the main text of web pages by scoring the elements that hold paragraphs.
 
-A page is parsed into a tree. Menus, footers, adverts, forms, comment sections and the like are cut off by their
-element or by the words in their class, id and role. Every remaining paragraph then passes points for its length
-and its commas to its ancestors, half as many with each step up, and a container loses the share of its text that
-lies in links. The best container is kept, with all that stands beside it and holds running text, whatever its
-length: the sections of one text often have containers of their own.
+A page is parsed into a tree. Scripts, forms, menus, footers and the like are cut off by their element. Words in class,
+id and role only raise a suspicion: whether such a part goes depends on how much of the text it holds and how much of
+that lies in links. Every remaining paragraph then passes points for its length and its commas to its ancestors, half as
+many with each step up, and a container loses the share of its text that lies in links. The best container is kept,
+with all text that stands beside it, whatever its length, but for what consists mostly of links.
 """
 
 from __future__ import annotations
@@ -27,15 +27,17 @@ BLOCKS = frozenset(
 DROPPED = frozenset(
     "aside audio button canvas datalist dialog fieldset footer form head iframe input label map menu nav noscript object option "
     "script select style svg template textarea title video".split())
-#: Words in class, id or role that mark a part of the page beside its text.
-ASIDE_WORDS = frozenset(
-    "ad ads adslot advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice notices notification pager pagination popup promo promoted promotion recommended related replies "
-    "reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
-#: Words that mark the text itself; they outweigh all but reader comments.
-TEXT_WORDS = frozenset("article body content entry main post story text".split())
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+#: Words in class, id or role of parts that never belong to the text.
+FOREIGN_WORDS = frozenset(
+    "ad ads adslot advert advertisement adverts advertising comment comments consent cookie cookies discussion disqus gdpr login "
+    "modal newsletter popup promoted replies reply respond signup sponsored widget".split())
+#: Words of places around the text. They also occur in the names of wrappers around a whole page.
+PLACE_WORDS = frozenset(
+    "breadcrumb breadcrumbs complementary contentinfo footer masthead menu nav navbar navigation pager pagination sidebar toolbar".split())
+#: Words that mark a part beside the text if they end a name or if the part consists of links: "share", but not "share-price".
+TOPIC_WORDS = frozenset(
+    "alert banner copyright disclaimer notice notices notification promo promotion recommended related search share sharing social "
+    "sponsor subscribe subscription".split())
 #: An opening tag ends these elements where they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -43,37 +45,43 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = frozenset("article aside blockquote body button dl div footer header html main nav ol section table td th ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote".split())
-#: Characters from which text that stands in another element than a paragraph counts as running text.
-RUNNING_TEXT = 100
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "text_length", "link_length", "prose")
+    __slots__ = ("tag", "parent", "children", "dropped", "suspect", "points", "text_length", "link_length")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, suspect: str = ""):
+        self.tag, self.parent, self.dropped, self.suspect = tag, parent, dropped, suspect
         self.children: list[Element | str] = []
         self.points = 0.0
         self.text_length = self.link_length = 0
-        self.prose = False
 
 
 def _beside_the_text(tag: str, attributes: list[tuple[str, str | None]], open_element: Element) -> bool:
-    if tag in DROPPED:
-        return True
-    named = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
-    if any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes):
+    """Whether an element can't hold main text, whatever is in it."""
+    if tag in DROPPED or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes):
         return True
     if tag == "header":
         while open_element and open_element.tag not in ("article", "main"):
             open_element = open_element.parent
         return open_element is None
-    if not named or tag in ("html", "body"):
-        return False
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
-    if words & COMMENT_WORDS or {"side", "bar"} <= words:
-        return True
-    return bool(words & ASIDE_WORDS) and tag not in ("article", "main") and not words & TEXT_WORDS
+    return False
+
+
+def _suspicion(tag: str, attributes: list[tuple[str, str | None]]) -> str:
+    """What the names of an element say about it: ``foreign``, ``place``, ``topic`` or nothing."""
+    if tag in ("html", "body", "article", "main"):
+        return ""
+    found = ""
+    for name in " ".join(value or "" for key, value in attributes if key in ("class", "id", "role")).split():
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if FOREIGN_WORDS.intersection(words):
+            return "foreign"
+        if PLACE_WORDS.intersection(words) or {"side", "bar"}.issubset(words) or words and words[-1] in TOPIC_WORDS:
+            found = "place"
+        elif TOPIC_WORDS.intersection(words):
+            found = found or "topic"
+    return found
 
 
 class TreeBuilder(HTMLParser):
@@ -91,7 +99,7 @@ class TreeBuilder(HTMLParser):
         if tag in VOID:
             self.open.children.append(Element(tag, self.open))
             return
-        made = Element(tag, self.open, _beside_the_text(tag, attributes, self.open))
+        made = Element(tag, self.open, _beside_the_text(tag, attributes, self.open), _suspicion(tag, attributes) if attributes else "")
         self.open.children.append(made)
         self.open = made
 
@@ -147,17 +155,47 @@ def _blocks(top: Element) -> list[str]:
     return [line for parts in lines if (line := " ".join("".join(parts).split()))]
 
 
-def _score(root: Element) -> list[Element]:
-    """Pass each paragraph's points up, discount links, and return the elements that have points."""
+def _measure(root: Element) -> list[Element]:
+    """Set how much text, and how much text in links, every element holds; elements that aren't dropped, parents first."""
     elements = _in_order(root)
+    for element in elements:
+        element.text_length = element.link_length = 0
     for element in reversed(elements):
-        own = "".join(c for c in element.children if isinstance(c, str)).strip()
-        element.text_length += len(own)
+        element.text_length += sum(len(c.strip()) for c in element.children if isinstance(c, str))
         if element.tag == "a":
             element.link_length = element.text_length
         if element.parent is not None:
             element.parent.text_length += element.text_length
             element.parent.link_length += element.link_length
+    return elements
+
+
+def _mostly_links(element: Element) -> bool:
+    return 2 * element.link_length >= element.text_length
+
+
+def _drop_suspects(elements: list[Element]) -> None:
+    """Drop suspected parts, but not those that hold most of the text around them: those are wrappers with such a name."""
+    articles = [e for e in elements if e.tag in ("article", "main")]
+    wrappers = set()
+    for element in articles:
+        while element is not None and element not in wrappers:
+            wrappers.add(element)
+            element = element.parent
+    for element in elements:
+        if not element.suspect or element in wrappers:
+            continue
+        around = element.parent
+        while around.parent is not None and around.tag not in ("article", "main"):
+            around = around.parent
+        outside = articles and around.parent is None
+        own, whole = (e.text_length - e.link_length for e in (element, around))
+        element.dropped = (element.suspect == "foreign" or element.suspect == "place" and (outside or 2 * own <= whole)
+                           or element.suspect == "topic" and _mostly_links(element))
+
+
+def _score(elements: list[Element]) -> list[Element]:
+    """Pass each paragraph's points up, discount links, and return the elements that have points."""
     for element in elements:
         holds_text = element.tag in BLOCKS and any(
             isinstance(c, str) and c.strip() or not isinstance(c, str) and c.tag not in BLOCKS and c.text_length for c in element.children)
@@ -168,23 +206,16 @@ def _score(root: Element) -> list[Element]:
             while above is not None and points > 0.1:
                 above.points += points
                 above, points = above.parent, points / 2
-            if element.tag in PARAGRAPHS or element.text_length >= RUNNING_TEXT:
-                holder = element if 2 * element.link_length < element.text_length else None
-                while holder is not None and not holder.prose:
-                    holder.prose = True
-                    holder = holder.parent
     for element in elements:
         element.points *= 1 - element.link_length / max(element.text_length, 1)
     return [e for e in elements if e.points > 0]
 
 
-def _belongs(element: Element, best: Element) -> bool:
-    """Whether an element beside the best container is a part of the text."""
-    if element.dropped:
-        return False
-    links = element.link_length / max(element.text_length, 1)
-    return element.tag in HEADINGS or element.prose and links < 0.5 or element.points >= max(10, best.points / 5) or (
-        element.tag in ("ul", "ol", "table") and element.text_length > 0 and links < 0.25)
+def _text_beside(items: list[Element | str]) -> list[str]:
+    """Lines of what stands beside the best container: loose text and all elements but those made of links."""
+    kept = Element("div", None)
+    kept.children = [c for c in items if isinstance(c, str) or c.tag in HEADINGS or c.tag in VOID or not _mostly_links(c)]
+    return [line for line in _blocks(kept) if not line.startswith("©")]
 
 
 def main_text(html: str | None) -> str:
@@ -194,26 +225,22 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    scored = _score(builder.root)
+    _drop_suspects(_measure(builder.root))
+    scored = _score(_measure(builder.root))
     if not scored:
         return ""
     best = max(scored, key=lambda e: e.points)
     outer = best
     while outer is not None and outer.tag not in ("article", "main"):
         outer = outer.parent
-    best = outer or best
-    # An article or main element says itself where the text ends. Else the text goes as far up as running text is found.
-    top, at = best.parent, best
-    while outer is None and at.parent is not None:
-        if any(c is not at and not isinstance(c, str) and c.prose and _belongs(c, best) for c in at.parent.children):
-            top = at.parent
-        at = at.parent
+    if outer is not None:  # an article or main element says itself where the text ends
+        return "\n".join(_blocks(outer))
     parts, at = deque([_blocks(best)]), best
-    while at is not top and at.parent is not None:
+    while at.parent is not None:
         beside = at.parent.children
         place = next(i for i, c in enumerate(beside) if c is at)
-        parts.extendleft(_blocks(c) for c in reversed(beside[:place]) if not isinstance(c, str) and _belongs(c, best))
-        parts.extend(_blocks(c) for c in beside[place + 1:] if not isinstance(c, str) and _belongs(c, best))
+        parts.appendleft(_text_beside(beside[:place]))
+        parts.append(_text_beside(beside[place + 1:]))
         at = at.parent
     return "\n".join(line for part in parts for line in part)
 

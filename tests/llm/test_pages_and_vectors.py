@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventfold.llm.html_text import extract_text, main_text
@@ -29,6 +30,28 @@ def test_short_sections_without_an_article_element_are_kept():
     assert main_text(f"<body><div>{sections[0]}</div><div>{short[0]}<br>{short[1]}</div>{menu}").split() == expected.split()
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>", "<div class='page has-sidebar'><div>{}</div></div>"])
+def test_names_alone_neither_keep_nor_drop_a_part(frame):
+    text = "<p>" + "A long paragraph, with commas, that is clearly the text. " * 5 + "</p>"
+    expected = main_text(f"<body>{frame.format(text)}")
+    assert expected.startswith("A long paragraph")
+    for name in ("main-menu", "entry-footer", "post-navigation", "content-sidebar", "footer-content", "mainMenu", "comments", "post-ad"):
+        assert main_text(f"<body>{frame.format(text + f'<div class={name}><p>Not, the, text</p></div>')}") == expected, name
+    links = "<div class=related-posts><a href=/1>One more</a> <a href=/2>Another</a></div>"
+    assert main_text(f"<body>{frame.format(text + links)}") == expected
+    price = main_text(f"<body>{frame.format(text + '<div class=share-price><p>It rose to 7.</p></div>')}")
+    assert price == expected + "\nIt rose to 7."
+
+
+def test_loose_and_short_text_beside_the_best_container_is_kept():
+    text = "<div>" + "<p>Some sentences, and more of them, make up the text. They go on.</p>" * 4 + "</div>"
+    found = main_text(f"<body>Loose <i>words</i> first{text}<div>Short remark at the end.</div><div><a href=/>Home</a></div>Last words<footer>x</footer>")
+    assert found.splitlines()[0] == "Loose words first" and found.splitlines()[-2:] == ["Short remark at the end.", "Last words"]
+    assert len(found.splitlines()) == 7
+    advert = "<div class=ad>" + "An advert, longer than the text. " * 20 + "</div>"
+    assert main_text(f"<body>{advert}<article><p>Is.</p></article><div class=cookie-notice><p>We, use, cookies</p></div>") == "Is."
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = {None: "", "": "", "plain": "plain", "<p>a<p>b": "a\nb", "<script>x</script>": "", "<<<": "<<<", "<div>" * 30_000 + "deep": "deep",
              "<p>" + "long " * 50_000: ("long " * 50_000).strip()}
