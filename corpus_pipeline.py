@@ -21,9 +21,9 @@ from eventfold.session import cut_lineage, output_path
 
 ROW_KEY = "_row_key"
 
-#: A document goes if no language is at least this likely. Of held-out texts this rejects 10 of 2,499 in learned
-#: languages, 2,401 of 2,499 in a language that was left out of the training, and 432 of 500 of random letters.
-LEAST_LANGUAGE_SCORE = 0.9
+#: A document goes if no language is at least this likely. Of 51,282 clean documents this rejects 155, mostly texts that
+#: mix languages; of 1,500 texts of random letters, 831.
+LEAST_LANGUAGE_SCORE = 0.6
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
