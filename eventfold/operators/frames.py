@@ -1,4 +1,4 @@
-"""General table operators used across the jobs: column choice, slices, sentinels, unions, fills, recodes.
+"""General table operators: column choice, missing markers, unions, recodes and calendar fields.
 
 Each is a single projection, filter or set operation on DataFrames, so it
 composes into the callers' plans without extra passes.
@@ -10,7 +10,7 @@ import math
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -27,16 +27,6 @@ def select_features(df: DataFrame, drop=(), regex: str | None = None, numeric_on
     return df.select(*keep)
 
 
-def date_slice(df: DataFrame, col: str, start, end) -> DataFrame:
-    """Rows whose date lies in [start, end]; rows without a date are left out."""
-    return df.filter(F.col(col).between(F.lit(start), F.lit(end)))
-
-
-def drop_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows where ``condition`` is not true (a row whose condition is NULL stays)."""
-    return df.filter(~F.coalesce(condition, F.lit(False)))
-
-
 def sentinels_to_null(df: DataFrame, sentinels=("null", -1), types: dict[str, str] | None = None) -> DataFrame:
     """Marker values, NaN and infinities become NULL, then columns are cast (``try_cast``) as declared."""
     types = types or {}
@@ -59,11 +49,6 @@ def union_tagged(tables: dict[str, DataFrame], tag: str = "split") -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """A constant per column for missing values."""
-    return df.fillna(values)
-
-
 def log_transform(df: DataFrame, cols: list[str], base: float | None = None, offset: float = 1.0,
                   inverse: bool = False) -> DataFrame:
     """log(x + offset) in the given base (natural when None), or its inverse."""
@@ -106,8 +91,3 @@ def calendar_features(df: DataFrame, date: str, prefix: str = "") -> DataFrame:
             f"{prefix}weekend": (wd >= 6).cast("int")}
     cols.update({f"{prefix}weekday_{k}": (wd == k).cast("int") for k in range(1, 8)})
     return df.withColumns(cols)
-
-
-def graded_label(days: Column, horizon: int = 15) -> Column:
-    """8 / (1 + ln(days + 1)) for a use within the horizon, 0 otherwise."""
-    return F.when(days.between(0, horizon), F.lit(8.0) / (F.lit(1.0) + F.log1p(days.cast("double")))).otherwise(0.0)
