@@ -21,9 +21,9 @@ from eventfold.session import cut_lineage, output_path
 
 ROW_KEY = "_row_key"
 
-#: A document goes if no language is at least this likely. Of 51,282 clean documents this rejects 155, mostly texts that
-#: mix languages; of 1,500 texts of random letters, 831.
-LEAST_LANGUAGE_SCORE = 0.6
+#: A document goes if no language is at least this likely. Of 51,282 documents in learned languages 468 score below 0.8 and
+#: 818 below 0.9, many of them with passages in another language; of 1,500 texts of random letters, 1,351 and 1,452.
+LEAST_LANGUAGE_SCORE = 0.85
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
