@@ -1,9 +1,14 @@
 """Score texts with a hashed maximum-entropy language model trained on the corpus itself.
 
-A word's probability has two factors. A softmax over 64 word classes looks at the three words before it, through
-hashed n-gram and skip features; within its class a word is as likely as its count says. A word's class follows
-from its last two bytes, so words never seen have one as well. The softmax is trained over the whole corpus:
-tasks take gradient steps on their own documents, and their weights are averaged after each part of the corpus.
+A word's probability has two factors: that of its class among 64, and that of the word within its class. A word's
+class follows from its last two bytes, so words never seen have one as well. Both factors start from plain counts and
+are multiplied by the weights of the features that hold: the last word, the last word with the one before it (n-grams),
+and the last word with the third last (skipping one). Every context seen in training has weights of its own, so the
+model grows with the corpus.
+
+No task holds all weights. Spark sends each word to the task that owns the word before it; there the weights of these
+contexts are trained by gradient steps on sparse arrays, and all texts are scored with them. Words that follow a very
+frequent one are spread by the words further back.
 """
 
 from __future__ import annotations
@@ -21,12 +26,13 @@ from eventfold.session import cut_lineage
 CLASSES = 64
 #: Endings with a class of their own; other endings share the classes after them, and the last class is the end's.
 OWN_CLASSES = 47
-END, START = CLASSES - 1, CLASSES
-HASHED = 1 << 13
-WEIGHTS = 3 * (CLASSES + 1) + HASHED
-#: Parts of the corpus after which the tasks' weights are averaged.
-ROUNDS = 3
-BATCH = 4096
+END = CLASSES - 1
+#: Words in context that one task trains on and scores at once, and words gathered before they are sent there.
+GROUP_WORDS, SENT_WORDS = 1 << 21, 1 << 20
+#: Gradient steps, in turn for the weights of the last word and of the longer contexts.
+STEPS = 4
+#: Taken off every count that a weight is trained to meet, so that rare features don't take all the probability.
+DISCOUNT = 0.75
 #: Frequent words whose counts every task holds. Counts of the others are joined.
 HEAD_WORDS = 1 << 19
 SMOOTHING = 0.1
@@ -52,73 +58,6 @@ def _lower(codes: np.ndarray) -> np.ndarray:
     return codes + 32 * ((codes >= 65) & (codes <= 90))
 
 
-def _features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Six weight rows for each token: the classes of the three tokens before it, the last word, the last two, and
-    the one before the last."""
-    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
-
-    def back(values: np.ndarray, steps: int, start: int) -> np.ndarray:
-        out = np.full(len(values), start, dtype=values.dtype)
-        out[steps:] = values[: len(values) - steps]
-        out[place < steps] = start
-        return out
-
-    one, two = back(hashes, 1, 0), back(hashes, 2, 0)
-    rows = [back(classes, k + 1, START) + k * (CLASSES + 1) for k in range(3)]
-    for hashed in (one + np.uint64(1), one * np.uint64(3) + two, two * np.uint64(5) + np.uint64(2)):
-        rows.append((mix(hashed) & np.uint64(HASHED - 1)).astype(np.int64) + 3 * (CLASSES + 1))
-    return np.stack(rows)
-
-
-def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights.take(features[0], axis=0)
-    for rows in features[1:]:
-        scores += weights.take(rows, axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores
-
-
-def _class_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    shares = _class_scores(weights, features)
-    np.exp(shares, out=shares)
-    shares /= shares.sum(axis=1, keepdims=True)
-    return shares
-
-
-def _sums_by_row(error: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct weight rows among ``rows``, how often each comes, and the sum of its lines of ``error``.
-
-    Rows that come up to 16 times are summed together, one line of each at a time; the others one by one.
-    """
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    ordered = rows[order]
-    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    times = np.diff(np.append(begins, len(rows)))
-    sums = error.take(order[begins], axis=0)
-    few, step = np.flatnonzero((times > 1) & (times <= 16)), 1
-    while len(few):
-        sums[few] += error.take(order[begins[few] + step], axis=0)
-        step += 1
-        few = few[times[few] > step]
-    for i in np.flatnonzero(times > 16):
-        sums[i] = error.take(order[begins[i]: begins[i] + times[i]], axis=0).sum(axis=0)
-    return ordered[begins], times, sums
-
-
-def _train_on(weights: np.ndarray, squares: np.ndarray, uses: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """Gradient steps with a step size of its own for each weight, a batch of tokens at a time; counts uses of each row."""
-    for at in range(0, len(classes), BATCH):
-        rows, targets = features[:, at: at + BATCH], classes[at: at + BATCH]
-        error = _class_shares(weights, rows)
-        error[np.arange(len(targets)), targets] -= 1
-        for column in rows:
-            touched, times, slope = _sums_by_row(error, column)
-            uses[touched] += times
-            seen = squares.take(touched, axis=0) + slope * slope
-            squares[touched] = seen
-            weights[touched] -= np.float32(rate) * slope / np.sqrt(seen + np.float32(1e-3))
-
-
 class WordCounts:
     """Totals of the training corpus, the classes of endings and the counts of its most frequent words."""
 
@@ -131,8 +70,7 @@ class WordCounts:
         self.classes[usual[usual != _END_ENDING][:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, (usual != _END_ENDING).sum()))
         self.classes[_END_ENDING] = END
         in_class = lambda x: np.bincount(self.classes[endings], x, CLASSES)
-        smoothed = in_class(n) + SMOOTHING * (in_class(words) + 1)
-        self.class_weight, self.class_start = np.log10(smoothed), np.log(smoothed / smoothed.sum())
+        self.class_weight = in_class(n) + SMOOTHING * (in_class(words) + 1)
         # Words by the power of two below their count: some sixty rows that give the lowest count still held by all tasks.
         powers = {r["power"]: r["words"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("words")).collect()}
         held, power = 0, max(powers, default=0) + 1
@@ -140,10 +78,21 @@ class WordCounts:
             power -= 1
             held += powers.get(power, 0)
         self.least = 2**power
-        head = counts.where(F.col("n") >= self.least).select("word", "n").toArrow()
+        head = counts.where(F.col("n") >= self.least).select("word", "ending", "n").toArrow()
         hashes, n = np.array(head["word"], dtype=np.int64).view(np.uint64), np.array(head["n"], dtype=np.float64)
         order = np.argsort(hashes)
-        self.head, self.head_weight = hashes[order], np.log10(n[order] + SMOOTHING)
+        self.head, self.head_weight = hashes[order], n[order] + SMOOTHING
+        # Within the model, a class's words that aren't held, and one never seen, share what the held ones leave.
+        owners = self.classes[np.array(head["ending"], dtype=np.int64)[order]]
+        left = self.class_weight - np.bincount(owners, self.head_weight, CLASSES)
+        self.rest_weight = np.maximum(left, SMOOTHING) / (in_class(words) - np.bincount(owners, minlength=CLASSES) + 1)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each word stands among the held ones, or -1."""
+        if not len(self.head):
+            return np.full(len(hashes), -1)
+        near = np.minimum(np.searchsorted(self.head, hashes), len(self.head) - 1)
+        return np.where(self.head[near] == hashes, near, -1)
 
 
 def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -160,96 +109,195 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return cut_lineage(found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
-def fit_classes(docs: DataFrame, counts: WordCounts, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
-    """Train the class softmax on all texts, each seen once.
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and the number of the key at every place."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    fresh = np.append(np.ones(min(len(keys), 1), dtype=bool), ordered[1:] != ordered[:-1])
+    number = np.empty(len(keys), dtype=np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return order[fresh], number
+
 
-    The documents are parted by the hash of their id. For each part, every task starts from the weights so far,
-    learns from its own documents and hands back its weights. Each row of weights starts the next part at its mean over
-    the tasks, by how often they used it, so that a rare feature isn't watered down by tasks that never met it.
+def context_gain(last: np.ndarray, longer: np.ndarray, outcome: np.ndarray, base: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """Train a maximum-entropy model on the places where ``trains`` is 1; how much it adds to log ``base`` at every place.
+
+    ``base`` is the outcome's probability without context, and may depend on ``last`` too. An outcome has a weight for
+    ``last`` and one for ``last`` with ``longer`` if it was seen there in training; all others share the rest. A weight's
+    gradient is its wanted count less the count that the model expects. Each step goes as far along it as would make the
+    two equal, against those of the rest, if all else stood still. The wanted count is the one seen less a discount, and what
+    all discounts of a context add up to is dealt out by the probabilities of the shorter context.
+    """
+    last = mix(last)  # spread over 64 bits, so that sums with other keys stay apart
+    both = mix(last * np.uint64(3) + longer)
+    first_short, short = _groups(last)
+    first_long, long = _groups(both)
+    first_one, one = _groups(mix(last * np.uint64(5) + outcome))
+    first_two, two = _groups(mix(both * np.uint64(7) + outcome))
+    short_of_long, short_of_one, long_of_two, one_of_two = short[first_long], short[first_one], long[first_two], one[first_two]
+    start = base[first_one]
+    uses = np.bincount(long, trains, len(first_long))
+    count_one, count_two = np.bincount(one, trains, len(first_one)), np.bincount(two, trains, len(first_two))
+    seen_one, seen_two = np.flatnonzero(count_one), np.flatnonzero(count_two)
+    spare_short = DISCOUNT * np.bincount(short_of_one[seen_one], minlength=len(first_short))
+    spare_long = DISCOUNT * np.bincount(long_of_two[seen_two], minlength=len(first_long))
+    for_one, for_two = np.zeros(len(first_one)), np.zeros(len(first_two))
+    for step in range(STEPS + 1):
+        mass = start * np.exp(for_one)
+        total_short = 1 + np.bincount(short_of_one, mass - start, len(first_short))
+        extra = mass[one_of_two] * np.expm1(for_two)
+        total = np.maximum(total_short[short_of_long] + np.bincount(long_of_two, extra, len(first_long)), 1e-12)
+        if step == STEPS:
+            return for_one[one] + for_two[two] - np.log(total)[long]
+        rate = uses / total
+        if step % 2 == 0:
+            rates = np.bincount(short_of_long, rate, len(first_short))
+            expected = mass * rates[short_of_one] + np.bincount(one_of_two, extra * rate[long_of_two], len(first_one))
+            at, owner = seen_one, short_of_one[seen_one]
+            wanted = count_one[at] - DISCOUNT + spare_short[owner] * start[at]
+            for_one[at] += np.log(wanted / expected[at] * rates[owner] / spare_short[owner])
+        else:
+            at, owner = seen_two, long_of_two[seen_two]
+            whole = total_short[short_of_long[owner]]
+            now = mass[one_of_two[at]]
+            wanted = count_two[at] - DISCOUNT + spare_long[owner] * now / whole
+            for_two[at] += np.log(wanted / (now + extra[at]) * whole / spare_long[owner])
+
+
+def _words_in_context(batches: Iterator[pa.RecordBatch], counts: WordCounts, groups: int) -> Iterator[pa.RecordBatch]:
+    """Every word but a text's first, packed in 16 bytes, by the group that owns its context.
+
+    A word takes four fields: the last word, the word itself (its place among the held ones, or a hash above them), and
+    one number of its class, whether its text trains the model, and hashes of the second and third last word.
     """
-    context = docs.sparkSession.sparkContext
-    weights = np.zeros((WEIGHTS, CLASSES), dtype=np.float32)
-    weights[: CLASSES + 1] = counts.class_start  # whatever the last class was, begin with the shares of all classes
-    part = F.pmod(F.xxhash64(id_column, F.octet_length(text_column)), F.lit(ROUNDS))
-    for turn in range(ROUNDS):
-        shared = context.broadcast((weights, counts.classes))
-
-        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.1 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            start, classes_of = shared.value
-            own, squares, uses = start.copy(), np.zeros_like(start), np.zeros(len(start), dtype=np.float32)
-            for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0)):
-                    hashes, endings, first = _tokens(data, offsets)
-                    classes = classes_of[endings]
-                    _train_on(own, squares, uses, _features(hashes, classes, first), classes, rate)
-            if uses.any():
-                yield pa.RecordBatch.from_arrays([pa.array([np.column_stack([own * uses[:, None], uses]).tobytes()])], names=["learned"])
-
-        def add(a: bytes, b: bytes) -> bytes:
-            return (np.frombuffer(a, np.float32) + np.frombuffer(b, np.float32)).tobytes() if a and b else bytes(a or b)
-
-        learned = docs.where(part == turn).select(text_column).mapInArrow(learn, "learned binary")
-        total = learned.rdd.map(lambda row: row[0]).treeAggregate(b"", add, add)
-        if total:
-            sums = np.frombuffer(total, np.float32).reshape(WEIGHTS, CLASSES + 1)
-            uses = sums[:, -1:]
-            weights = np.where(uses > 0, sums[:, :-1] / np.maximum(uses, 1), weights).astype(np.float32)
-        shared.unpersist()
-    return weights
-
-
-def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per text: tokens, those with a held count, the sum of their logarithms, the class part, and the words left to look up."""
+    frequent = np.append(counts.head_weight > GROUP_WORDS / 2, False)
+    waiting, size = [], 0
+
+    def pack() -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*waiting)]
+        for at in range(0, size, SENT_WORDS):
+            group, text, words = (c[at: at + SENT_WORDS] for c in columns)
+            order = np.argsort(group, kind="stable")
+            group, text, words = group[order], text[order], words[order]
+            fresh = np.concatenate([[True], group[1:] != group[:-1]])
+            runs = np.flatnonzero(fresh | np.concatenate([[True], text[1:] != text[:-1]]))
+            starts = np.flatnonzero(fresh)
+
+            def blobs(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+                ends = (np.append(begins, len(values)) * values.itemsize).astype(np.int32)
+                return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+            first_run = np.searchsorted(runs, starts)
+            lengths = np.diff(np.append(runs, len(group))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[starts]), blobs(text[runs], first_run), blobs(lengths, first_run), blobs(words, starts)],
+                names=["group", "texts", "lengths", "words"])
+
+    for batch in batches:
+        keys, trains = np.array(batch.column(0)), np.array(batch.column(1)).astype(np.uint64)
+        for row, data, offsets in text_chunks(batch.column(2)):
+            hashes, endings, first = _tokens(data, offsets)
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first)) + row
+            place = np.arange(len(hashes)) - first[text - row]
+            held = counts.places(hashes)
+            at = np.flatnonzero(place)
+            if not len(at):
+                continue
+            back = [np.where(place[at] >= k, hashes[at - k], 0) for k in (1, 2, 3)]
+            owner, crowded = mix(back[0]), np.ones(len(at), dtype=bool)
+            for k, further in enumerate((back[1], back[2], place[at].astype(np.uint64)), 1):
+                crowded &= frequent[np.where(place[at] >= k, held[at - k], -1)]
+                owner = np.where(crowded, mix(owner + further), owner)
+            words = np.empty(len(at), dtype=[("last", "u4"), ("word", "u4"), ("rest", "u8")])
+            words["last"] = back[0] >> np.uint64(32)
+            words["word"] = np.where(held[at] >= 0, held[at].astype(np.uint64), hashes[at] >> np.uint64(33) | np.uint64(1 << 31))
+            words["rest"] = (counts.classes[endings[at]].astype(np.uint64) | trains[text[at]] << np.uint64(6)
+                             | back[1] >> np.uint64(36) << np.uint64(7) | back[2] >> np.uint64(35) << np.uint64(35))
+            waiting.append(((owner % np.uint64(groups)).astype(np.int64), keys[text[at]], words))
+            size += len(at)
+            if size >= SENT_WORDS:
+                yield from pack()
+                waiting, size = [], 0
+    if size:
+        yield from pack()
+
+
+def _gain_by_text(group: pa.Table, counts: WordCounts) -> pa.Table:
+    """Train the contexts of one group and sum up what they add to each text's log10 probability."""
+    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind)
+    words = read("words", [("last", "u4"), ("word", "u4"), ("rest", "u8")])
+    last, word, rest = words["last"].astype(np.uint64), words["word"].astype(np.int64), words["rest"]
+    classes = (rest & np.uint64(63)).astype(np.int64)
+    trains = (rest >> np.uint64(6) & np.uint64(1)).astype(np.float64)
+    held = word < 1 << 31
+    weight = counts.rest_weight[classes]
+    weight[held] = counts.head_weight[word[held]]
+    class_weight = counts.class_weight[classes]
+    gain = context_gain(last, rest >> np.uint64(35), classes.astype(np.uint64), class_weight / counts.class_weight.sum(), trains)
+    gain += context_gain(last << np.uint64(6) | classes.astype(np.uint64), rest >> np.uint64(7) & np.uint64((1 << 28) - 1),
+                         word.astype(np.uint64), weight / class_weight, trains)
+    lengths = read("lengths", np.int32)
+    begins = np.concatenate([[0], np.cumsum(lengths[:-1], dtype=np.int64)])
+    return pa.table({"text": read("texts", np.int64), "words": lengths.astype(np.int64), "context": np.add.reduceat(gain, begins) / np.log(10)})
+
+
+def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts) -> Iterator[pa.RecordBatch]:
+    """Per text: tokens, those with a held count, the sum of their logarithms, the model's start, and the words left to look up."""
+    usual, rest = np.log10(counts.head_weight), np.log10(counts.rest_weight)
+    total_weight = np.log10(counts.class_weight.sum())
     for batch in batches:
-        for row, data, offsets in text_chunks(batch.column(1)):
+        for row, data, offsets in text_chunks(batch.column(2)):
             hashes, endings, first = _tokens(data, offsets)
-            classes = counts.classes[endings]
-            features = _features(hashes, classes, first)
-            gain = np.empty(len(classes))
-            for at in range(0, len(classes), BATCH):
-                scores = _class_scores(weights, features[:, at: at + BATCH])
-                own = scores[np.arange(len(scores)), classes[at: at + BATCH]]
-                gain[at: at + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-            gain = gain / np.log(10) - counts.class_weight[classes]
-            held = np.zeros(len(hashes), dtype=bool)
+            place = counts.places(hashes)
+            held = place >= 0
             logs = np.zeros(len(hashes))
-            if len(counts.head):
-                near = np.minimum(np.searchsorted(counts.head, hashes), len(counts.head) - 1)
-                held = counts.head[near] == hashes
-                logs = np.where(held, counts.head_weight[near], 0)
+            logs[held] = usual[place[held]]
+            start = np.where(held, logs, rest[counts.classes[endings]]) - total_weight
             total = lambda x: np.add.reduceat(x, first[:-1])
             missing = np.concatenate([[0], np.cumsum(total((~held).astype(np.int64)))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(first) - 1), pa.array(np.diff(first)), pa.array(total(held.astype(np.int64))),
-                 pa.array(total(logs)), pa.array(total(gain)), pa.ListArray.from_arrays(pa.array(missing), pa.array(hashes[~held].view(np.int64)))],
-                names=["id", "n_tokens", "held", "logs", "gain", "rest"])
+                [batch.column(0).slice(row, len(first) - 1), batch.column(1).slice(row, len(first) - 1), pa.array(np.diff(first)),
+                 pa.array(total(held.astype(np.int64))), pa.array(total(logs)), pa.array(total(start)),
+                 pa.ListArray.from_arrays(pa.array(missing), pa.array(hashes[~held].view(np.int64)))],
+                names=["id", "text", "n_tokens", "held", "logs", "start", "rest"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Log10 probability of every whole text under a model of the texts in ``training``.
+def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Log10 probability of every whole text under a model of the texts where ``trains`` holds.
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (by smoothed word counts alone) and ``score`` (by the model). Words end at ASCII white space,
     A-Z are lower-cased, and every text is closed by one end token, which is all that NULL and empty texts have.
-    Repeated rows are scored alike. Without training texts no word is known.
+    Repeated rows are scored alike, and each counts in training. Without training texts no word is known. A text's first word has no context. Other
+    columns of ``docs`` are ignored. A text is worked on whole, which takes a task about 100 bytes for each of its bytes.
     """
     spark = docs.sparkSession
-    table = count_words(training, text_column)
+    learns = F.coalesce(trains, F.lit(False))
+    table = count_words(docs.where(learns), text_column)
     counts = WordCounts(table)
-    shared = spark.sparkContext.broadcast((counts, fit_classes(training, counts, id_column, text_column)))
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    shared = spark.sparkContext.broadcast(counts)
+    key = F.xxhash64(F.col(id_column), F.col(text_column), learns)
+    source = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text_column).alias("text"), learns.alias("learns"))
     kind = source.schema["id"].dataType.simpleString()
-    scored = cut_lineage(source.mapInArrow(
-        lambda batches: _score(batches, *shared.value),
-        f"id {kind}, n_tokens long, held long, logs double, gain double, rest array<long>").withColumn("row", F.monotonically_increasing_id()))
+    scored = cut_lineage(source.select("id", "key", "text").mapInArrow(
+        lambda batches: _score(batches, shared.value),
+        f"id {kind}, text long, n_tokens long, held long, logs double, start double, rest array<long>").withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rest").alias("word")).join(table.where(F.col("n") < counts.least), "word", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"))
+
+    groups = int(scored.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_WORDS + 1
+    sent = source.select("key", "learns", "text").mapInArrow(
+        lambda batches: _words_in_context(batches, shared.value, groups), "group long, texts binary, lengths binary, words binary")
+    found = sent.groupBy("group").applyInArrow(lambda group: _gain_by_text(group, shared.value), "text long, words long, context double")
+    # Equal rows share a key, and so their sums: each gets its part by the number of words.
+    found = found.groupBy("text").agg((F.sum("context") / F.sum("words")).alias("context"))
+
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     base = float(np.log10(counts.tokens + SMOOTHING * (counts.words + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(found, "text", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("held") + F.coalesce("rare", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"), (logs - F.col("n_tokens") * base).alias("base_score"),
-        (logs + F.col("gain")).alias("score"))
+        (F.col("start") + F.coalesce("context", F.lit(0.0)) * (F.col("n_tokens") - 1)).alias("score"))
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -260,5 +308,5 @@ def held_out(id_column: str = "doc_id") -> Column:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all stored documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return score_texts(docs, docs.where(~held_out())).select(
+    return score_texts(docs, ~held_out()).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

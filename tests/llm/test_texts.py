@@ -107,7 +107,7 @@ def test_empty_tables_give_empty_results(empty, spark):
     assert sharding.assign_shards(empty).count() == 0
     assert contamination.find_passages(empty, benchmark).count() == 0
     assert language.identify_language(empty, language.train(empty)).count() == 0
-    assert language_model.score_texts(empty, empty).count() == 0
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
     assert quality.rate_documents(empty, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
     assert byte_bpe.encode_texts(empty, byte_bpe.load_bpe()).count() == 0
 
@@ -190,13 +190,12 @@ def test_language_model_counts_exactly_and_beats_word_counts(spark, monkeypatch)
     rows = [(i, " ".join(f"{'ab' if i % 2 else 'cd'}{rng.randrange(60)}{'en' if i % 2 else 'os'}" for _ in range(80))) for i in range(300)]
     rows += [(300 + i, t) for i, t in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    training = docs.where("doc_id % 10 <> 0")
     counts = collections.Counter(w for i, t in rows if i % 10 for w in [*words_of(t), None])
     total, distinct = sum(counts.values()), len(counts)
     for held in (language_model.HEAD_WORDS, 8):
         monkeypatch.setattr(language_model, "HEAD_WORDS", held)
         better = 0
-        for r in language_model.score_texts(docs, training).collect():
+        for r in language_model.score_texts(docs, F.expr("doc_id % 10 <> 0")).collect():
             tokens = [*words_of(dict(rows)[r.doc_id]), None]
             base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
@@ -206,6 +205,40 @@ def test_language_model_counts_exactly_and_beats_word_counts(spark, monkeypatch)
         assert better == 30
 
 
+def test_language_model_gives_probabilities_that_sum_to_one():
+    rng = np.random.default_rng(5)
+    last, longer, outcome = rng.integers(0, 4, 900), rng.integers(0, 3, 900), rng.integers(0, 5, 900)
+    outcome = np.where(rng.random(900) < 0.7, (last + longer) % 5, outcome)  # context tells most outcomes
+    # Ask for all six outcomes, the last never seen, in every context, two of them never seen either.
+    asked = np.array([(a, b, w) for a in range(5) for b in range(4) for w in range(6)])
+    columns = [np.concatenate(c).astype(np.uint64) for c in zip((last, longer, outcome), asked.T)]
+    base = np.array([0.3, 0.3, 0.2, 0.1, 0.05, 0.05])
+    trains = np.repeat([1.0, 0.0], [900, len(asked)])
+    start = base[columns[2].astype(int)]
+    found = (start * np.exp(language_model.context_gain(*columns, start, trains)))[900:].reshape(5, 4, 6)
+    assert found.sum(axis=2) == pytest.approx(np.ones((5, 4)))
+    assert found[4] == pytest.approx(np.tile(base, (4, 1)))  # a context never seen adds nothing
+    for a in range(4):
+        for b in range(3):
+            here = (last == a) & (longer == b)
+            shares = np.bincount(outcome[here], minlength=6) / here.sum()
+            assert np.abs(found[a, b] - shares).max() < 0.05
+
+
+def test_language_model_scores_repeated_rows_alike_in_any_number_of_groups(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [" ".join(sentence(rng, 60, 30)) for _ in range(40)] + ["again " * 500, None]
+    rows = [(i % 42, texts[i % 42], "x", 1, "id", "row") for i in range(84)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for size in (language_model.GROUP_WORDS, 500):
+        monkeypatch.setattr(language_model, "GROUP_WORDS", size)
+        found = collections.defaultdict(list)
+        for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect():
+            found[r.doc_id].append(r.score)
+        assert all(len(s) == 2 and s[0] == pytest.approx(s[1]) and s[0] < 0 for s in found.values())
+        assert found[40][0] > -500  # a word that always follows itself is all but certain
+
+
 def test_language_is_told_on_held_out_texts(spark):
     rng = random.Random(3)
     syllables = {"xx": ["ka", "to", "mi"], "yy": ["sch", "ung", "er"], "zz": ["é", "eau", "que"]}
