@@ -36,6 +36,8 @@ DISCOUNT = 0.75
 #: Frequent words whose counts every task holds. Counts of the others are joined.
 HEAD_WORDS = 1 << 19
 SMOOTHING = 0.1
+#: Numbers of words without a held count begin here; the one before stands for the place before a text.
+UNHELD = 1 << 31
 _END_HASH, _END_ENDING = np.uint64(0x656E64), 65536
 
 
@@ -82,8 +84,13 @@ class WordCounts:
         hashes, n = np.array(head["word"], dtype=np.int64).view(np.uint64), np.array(head["n"], dtype=np.float64)
         order = np.argsort(hashes)
         self.head, self.head_weight = hashes[order], n[order] + SMOOTHING
-        # Within the model, a class's words that aren't held, and one never seen, share what the held ones leave.
+        # The held words by falling count, with their weights and classes.
+        usual = np.argsort(-self.head_weight, kind="stable")
+        self.rank = np.empty(len(usual), dtype=np.uint32)
+        self.rank[usual] = np.arange(len(usual))
         owners = self.classes[np.array(head["ending"], dtype=np.int64)[order]]
+        self.ranked_weight, self.ranked_class = self.head_weight[usual], owners[usual]
+        # Within the model, a class's words that aren't held, and one never seen, share what the held ones leave.
         left = self.class_weight - np.bincount(owners, self.head_weight, CLASSES)
         self.rest_weight = np.maximum(left, SMOOTHING) / (in_class(words) - np.bincount(owners, minlength=CLASSES) + 1)
 
@@ -94,6 +101,13 @@ class WordCounts:
         near = np.minimum(np.searchsorted(self.head, hashes), len(self.head) - 1)
         return np.where(self.head[near] == hashes, near, -1)
 
+    def codes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """A number of 32 bits for each word: its rank among the held ones, or above them 25 bits of its hash and its class."""
+        place = self.places(hashes)
+        codes = (hashes >> np.uint64(39) << np.uint64(6)).astype(np.uint32) | self.classes[endings].astype(np.uint32) | np.uint32(UNHELD)
+        codes[place >= 0] = self.rank[place[place >= 0]]
+        return codes
+
 
 def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Every distinct token of the corpus, as a hash, with its ending and count. Counted within each task first."""
@@ -122,18 +136,17 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def context_gain(last: np.ndarray, longer: np.ndarray, outcome: np.ndarray, base: np.ndarray, trains: np.ndarray) -> np.ndarray:
     """Train a maximum-entropy model on the places where ``trains`` is 1; how much it adds to log ``base`` at every place.
 
+    Keys are whole numbers, those of ``longer`` and ``outcome`` below 2**32. Places in the order of ``last`` are worked on fastest.
     ``base`` is the outcome's probability without context, and may depend on ``last`` too. An outcome has a weight for
     ``last`` and one for ``last`` with ``longer`` if it was seen there in training; all others share the rest. A weight's
     gradient is its wanted count less the count that the model expects. Each step goes as far along it as would make the
     two equal, against those of the rest, if all else stood still. The wanted count is the one seen less a discount, and what
     all discounts of a context add up to is dealt out by the probabilities of the shorter context.
     """
-    last = mix(last)  # spread over 64 bits, so that sums with other keys stay apart
-    both = mix(last * np.uint64(3) + longer)
     first_short, short = _groups(last)
-    first_long, long = _groups(both)
-    first_one, one = _groups(mix(last * np.uint64(5) + outcome))
-    first_two, two = _groups(mix(both * np.uint64(7) + outcome))
+    first_long, long = _groups(short << 32 | longer)
+    first_one, one = _groups(short << 32 | outcome)
+    first_two, two = _groups(long << 32 | outcome)
     short_of_long, short_of_one, long_of_two, one_of_two = short[first_long], short[first_one], long[first_two], one[first_two]
     start = base[first_one]
     uses = np.bincount(long, trains, len(first_long))
@@ -164,81 +177,89 @@ def context_gain(last: np.ndarray, longer: np.ndarray, outcome: np.ndarray, base
             for_two[at] += np.log(wanted / (now + extra[at]) * whole / spare_long[owner])
 
 
+_PIECES = pa.schema([("group", pa.int64()), ("n_texts", pa.int64()), ("n_words", pa.int64()),
+                     ("texts", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary())])
+
+
+def _packed(values: np.ndarray) -> pa.Buffer:
+    """Numbers as compressed bytes, all first bytes before all second ones: the high bytes of small numbers take no room."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return pa.Codec("zstd", 1).compress(planes)
+
+
+def _unpacked(column: pa.ChunkedArray, sizes: list[int], width: int) -> np.ndarray:
+    """Rows of ``width`` bytes from packed pieces with ``sizes`` rows each."""
+    codec = pa.Codec("zstd")
+    pieces = [np.frombuffer(codec.decompress(piece.as_buffer(), size * width), np.uint8) for piece, size in zip(column, sizes)]
+    return np.concatenate([piece.reshape(width, -1).T for piece in pieces])
+
+
 def _words_in_context(batches: Iterator[pa.RecordBatch], counts: WordCounts, groups: int) -> Iterator[pa.RecordBatch]:
-    """Every word but a text's first, packed in 16 bytes, by the group that owns its context.
+    """Every word but a text's first, with the three before it, by the group that owns its context.
 
-    A word takes four fields: the last word, the word itself (its place among the held ones, or a hash above them), and
-    one number of its class, whether its text trains the model, and hashes of the second and third last word.
+    A piece holds many words of one group: the keys of their texts, for each text twice the number of its words plus
+    whether it trains the model, and the words' numbers.
     """
-    frequent = np.append(counts.head_weight > GROUP_WORDS / 2, False)
+    frequent = int((counts.ranked_weight > GROUP_WORDS / 2).sum())
     waiting, size = [], 0
 
-    def pack() -> Iterator[pa.RecordBatch]:
-        columns = [np.concatenate(c) for c in zip(*waiting)]
-        for at in range(0, size, SENT_WORDS):
-            group, text, words = (c[at: at + SENT_WORDS] for c in columns)
-            order = np.argsort(group, kind="stable")
-            group, text, words = group[order], text[order], words[order]
-            fresh = np.concatenate([[True], group[1:] != group[:-1]])
-            runs = np.flatnonzero(fresh | np.concatenate([[True], text[1:] != text[:-1]]))
-            starts = np.flatnonzero(fresh)
-
-            def blobs(values: np.ndarray, begins: np.ndarray) -> pa.Array:
-                ends = (np.append(begins, len(values)) * values.itemsize).astype(np.int32)
-                return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(values)])
-
-            first_run = np.searchsorted(runs, starts)
-            lengths = np.diff(np.append(runs, len(group))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group[starts]), blobs(text[runs], first_run), blobs(lengths, first_run), blobs(words, starts)],
-                names=["group", "texts", "lengths", "words"])
+    def pieces() -> Iterator[pa.RecordBatch]:
+        group, text, trains, words = (np.concatenate(c) for c in zip(*waiting))
+        order = np.argsort(group, kind="stable")
+        group, text, trains, words = group[order], text[order], trains[order], words[order]
+        fresh = np.append(True, group[1:] != group[:-1])
+        runs = np.flatnonzero(fresh | np.append(True, text[1:] != text[:-1]))
+        lengths = np.diff(np.append(runs, len(group))) * 2 + trains[runs]
+        starts = np.flatnonzero(fresh)
+        ends, run_at = np.append(starts[1:], len(group)), np.append(np.searchsorted(runs, starts), len(runs))
+        for i, (start, end) in enumerate(zip(starts, ends)):
+            own = slice(run_at[i], run_at[i + 1])
+            yield pa.RecordBatch.from_pydict({
+                "group": [int(group[start])], "n_texts": [own.stop - own.start], "n_words": [end - start], "texts": [text[runs[own]].tobytes()],
+                "lengths": [_packed(lengths[own]).to_pybytes()], "words": [_packed(words[start:end]).to_pybytes()]}, _PIECES)
 
     for batch in batches:
-        keys, trains = np.array(batch.column(0)), np.array(batch.column(1)).astype(np.uint64)
+        keys, trains = np.array(batch.column(0)), np.array(batch.column(1)).astype(np.int64)
         for row, data, offsets in text_chunks(batch.column(2)):
             hashes, endings, first = _tokens(data, offsets)
             text = np.repeat(np.arange(len(first) - 1), np.diff(first)) + row
             place = np.arange(len(hashes)) - first[text - row]
-            held = counts.places(hashes)
+            codes = counts.codes(hashes, endings)
             at = np.flatnonzero(place)
-            if not len(at):
-                continue
-            back = [np.where(place[at] >= k, hashes[at - k], 0) for k in (1, 2, 3)]
-            owner, crowded = mix(back[0]), np.ones(len(at), dtype=bool)
-            for k, further in enumerate((back[1], back[2], place[at].astype(np.uint64)), 1):
-                crowded &= frequent[np.where(place[at] >= k, held[at - k], -1)]
-                owner = np.where(crowded, mix(owner + further), owner)
-            words = np.empty(len(at), dtype=[("last", "u4"), ("word", "u4"), ("rest", "u8")])
-            words["last"] = back[0] >> np.uint64(32)
-            words["word"] = np.where(held[at] >= 0, held[at].astype(np.uint64), hashes[at] >> np.uint64(33) | np.uint64(1 << 31))
-            words["rest"] = (counts.classes[endings[at]].astype(np.uint64) | trains[text[at]] << np.uint64(6)
-                             | back[1] >> np.uint64(36) << np.uint64(7) | back[2] >> np.uint64(35) << np.uint64(35))
-            waiting.append(((owner % np.uint64(groups)).astype(np.int64), keys[text[at]], words))
+            words = np.stack([codes[at], *(np.where(place[at] >= k, codes[at - k], np.uint32(UNHELD - 1)) for k in (1, 2, 3))], axis=1)
+            owner, crowded = mix(words[:, 1].astype(np.uint64)), words[:, 1] < frequent
+            for further in (words[:, 2], words[:, 3], place[at]):
+                owner = np.where(crowded, mix(owner + further.astype(np.uint64)), owner)
+                crowded &= further < frequent
+            waiting.append(((owner % np.uint64(groups)).astype(np.int64), keys[text[at]], trains[text[at]], words))
             size += len(at)
             if size >= SENT_WORDS:
-                yield from pack()
+                yield from pieces()
                 waiting, size = [], 0
     if size:
-        yield from pack()
+        yield from pieces()
 
 
 def _gain_by_text(group: pa.Table, counts: WordCounts) -> pa.Table:
     """Train the contexts of one group and sum up what they add to each text's log10 probability."""
-    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind)
-    words = read("words", [("last", "u4"), ("word", "u4"), ("rest", "u8")])
-    last, word, rest = words["last"].astype(np.uint64), words["word"].astype(np.int64), words["rest"]
-    classes = (rest & np.uint64(63)).astype(np.int64)
-    trains = (rest >> np.uint64(6) & np.uint64(1)).astype(np.float64)
-    held = word < 1 << 31
+    texts = np.frombuffer(b"".join(group["texts"].to_pylist()), np.int64)
+    lengths = np.ascontiguousarray(_unpacked(group["lengths"], group["n_texts"].to_pylist(), 8)).view(np.int64)[:, 0]
+    words = np.ascontiguousarray(_unpacked(group["words"], group["n_words"].to_pylist(), 16)).view(np.uint32)
+    lengths, trains = lengths >> 1, np.repeat((lengths & 1).astype(np.float64), lengths >> 1)
+    order = np.argsort(words[:, 1])
+    word, last, second, third = words[order].T.astype(np.int64)
+    trains = trains[order]
+    held = word < UNHELD
+    classes = word & 63
+    classes[held] = counts.ranked_class[word[held]]
     weight = counts.rest_weight[classes]
-    weight[held] = counts.head_weight[word[held]]
+    weight[held] = counts.ranked_weight[word[held]]
     class_weight = counts.class_weight[classes]
-    gain = context_gain(last, rest >> np.uint64(35), classes.astype(np.uint64), class_weight / counts.class_weight.sum(), trains)
-    gain += context_gain(last << np.uint64(6) | classes.astype(np.uint64), rest >> np.uint64(7) & np.uint64((1 << 28) - 1),
-                         word.astype(np.uint64), weight / class_weight, trains)
-    lengths = read("lengths", np.int32)
-    begins = np.concatenate([[0], np.cumsum(lengths[:-1], dtype=np.int64)])
-    return pa.table({"text": read("texts", np.int64), "words": lengths.astype(np.int64), "context": np.add.reduceat(gain, begins) / np.log(10)})
+    gain = np.empty(len(word))
+    gain[order] = (context_gain(last, third, classes, class_weight / counts.class_weight.sum(), trains)
+                   + context_gain(last << 6 | classes, second, word, weight / class_weight, trains))
+    begins = np.concatenate([[0], np.cumsum(lengths[:-1])])
+    return pa.table({"text": texts, "words": lengths, "context": np.add.reduceat(gain, begins) / np.log(10)})
 
 
 def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts) -> Iterator[pa.RecordBatch]:
@@ -287,7 +308,8 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
 
     groups = int(scored.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_WORDS + 1
     sent = source.select("key", "learns", "text").mapInArrow(
-        lambda batches: _words_in_context(batches, shared.value, groups), "group long, texts binary, lengths binary, words binary")
+        lambda batches: _words_in_context(batches, shared.value, groups), 
+        "group long, n_texts long, n_words long, texts binary, lengths binary, words binary")
     found = sent.groupBy("group").applyInArrow(lambda group: _gain_by_text(group, shared.value), "text long, words long, context double")
     # Equal rows share a key, and so their sums: each gets its part by the number of words.
     found = found.groupBy("text").agg((F.sum("context") / F.sum("words")).alias("context"))

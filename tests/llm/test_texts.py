@@ -211,10 +211,10 @@ def test_language_model_gives_probabilities_that_sum_to_one():
     outcome = np.where(rng.random(900) < 0.7, (last + longer) % 5, outcome)  # context tells most outcomes
     # Ask for all six outcomes, the last never seen, in every context, two of them never seen either.
     asked = np.array([(a, b, w) for a in range(5) for b in range(4) for w in range(6)])
-    columns = [np.concatenate(c).astype(np.uint64) for c in zip((last, longer, outcome), asked.T)]
+    columns = [np.concatenate(c) for c in zip((last, longer, outcome), asked.T)]
     base = np.array([0.3, 0.3, 0.2, 0.1, 0.05, 0.05])
     trains = np.repeat([1.0, 0.0], [900, len(asked)])
-    start = base[columns[2].astype(int)]
+    start = base[columns[2]]
     found = (start * np.exp(language_model.context_gain(*columns, start, trains)))[900:].reshape(5, 4, 6)
     assert found.sum(axis=2) == pytest.approx(np.ones((5, 4)))
     assert found[4] == pytest.approx(np.tile(base, (4, 1)))  # a context never seen adds nothing
