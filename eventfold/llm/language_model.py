@@ -28,7 +28,7 @@ CLASSES = 64
 OWN_CLASSES = 47
 END = CLASSES - 1
 #: Words in context that one task trains on and scores at once, and words gathered before they are sent there.
-GROUP_WORDS, SENT_WORDS = 1 << 21, 1 << 20
+GROUP_WORDS, SENT_WORDS = 1 << 20, 1 << 20
 #: Gradient steps, in turn for the weights of the last word and of the longer contexts.
 STEPS = 4
 #: Taken off every count that a weight is trained to meet, so that rare features don't take all the probability.
@@ -259,7 +259,7 @@ def _gain_by_text(group: pa.Table, counts: WordCounts) -> pa.Table:
     gain[order] = (context_gain(last, third, classes, class_weight / counts.class_weight.sum(), trains)
                    + context_gain(last << 6 | classes, second, word, weight / class_weight, trains))
     begins = np.concatenate([[0], np.cumsum(lengths[:-1])])
-    return pa.table({"text": texts, "words": lengths, "context": np.add.reduceat(gain, begins) / np.log(10)})
+    return pa.table({"text": texts, "words": lengths, "context": (np.add.reduceat(gain, begins) / np.log(10)).astype(np.float32)})
 
 
 def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts) -> Iterator[pa.RecordBatch]:
@@ -310,7 +310,7 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
     sent = source.select("key", "learns", "text").mapInArrow(
         lambda batches: _words_in_context(batches, shared.value, groups), 
         "group long, n_texts long, n_words long, texts binary, lengths binary, words binary")
-    found = sent.groupBy("group").applyInArrow(lambda group: _gain_by_text(group, shared.value), "text long, words long, context double")
+    found = sent.groupBy("group").applyInArrow(lambda group: _gain_by_text(group, shared.value), "text long, words long, context float")
     # Equal rows share a key, and so their sums: each gets its part by the number of words.
     found = found.groupBy("text").agg((F.sum("context") / F.sum("words")).alias("context"))
 
