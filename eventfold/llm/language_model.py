@@ -289,8 +289,9 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
     Returns the id, ``n_tokens``, ``n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (by smoothed word counts alone) and ``score`` (by the model). Words end at ASCII white space,
     A-Z are lower-cased, and every text is closed by one end token, which is all that NULL and empty texts have.
-    Repeated rows are scored alike, and each counts in training. Without training texts no word is known. A text's first word has no context. Other
-    columns of ``docs`` are ignored. A text is worked on whole, which takes a task about 100 bytes for each of its bytes.
+    Repeated rows are scored alike, and each counts in training. Without training texts no word is known. A text's
+    first word has no context. Other columns of ``docs`` are ignored. A text is split into words as a whole, so a task's
+    memory grows with its longest text.
     """
     spark = docs.sparkSession
     learns = F.coalesce(trains, F.lit(False))
