@@ -29,6 +29,8 @@ OWN_CLASSES = 47
 END = CLASSES - 1
 #: Words in context that one task trains on and scores at once, and words gathered before they are sent there.
 GROUP_WORDS, SENT_WORDS = 1 << 20, 1 << 20
+#: Words whose texts one task sums up at once. Groups return at most one sum for each word.
+RANGE_WORDS = 1 << 22
 #: Gradient steps, in turn for the weights of the last word and of the longer contexts.
 STEPS = 4
 #: Taken off every count that a weight is trained to meet, so that rare features don't take all the probability.
@@ -187,11 +189,12 @@ def _packed(values: np.ndarray) -> pa.Buffer:
     return pa.Codec("zstd", 1).compress(planes)
 
 
-def _unpacked(column: pa.ChunkedArray, sizes: list[int], width: int) -> np.ndarray:
-    """Rows of ``width`` bytes from packed pieces with ``sizes`` rows each."""
-    codec = pa.Codec("zstd")
-    pieces = [np.frombuffer(codec.decompress(piece.as_buffer(), size * width), np.uint8) for piece, size in zip(column, sizes)]
-    return np.concatenate([piece.reshape(width, -1).T for piece in pieces])
+def _unpacked(column: pa.ChunkedArray, sizes: list[int], kind: np.dtype | type) -> np.ndarray:
+    """Numbers, or rows of them, from packed pieces that hold ``sizes`` each."""
+    codec, kind = pa.Codec("zstd"), np.dtype(kind)
+    pieces = [np.frombuffer(codec.decompress(piece.as_buffer(), size * kind.itemsize), np.uint8) for piece, size in zip(column, sizes)]
+    planes = np.concatenate([piece.reshape(kind.itemsize, -1).T for piece in pieces])
+    return np.ascontiguousarray(planes).view(kind.base).reshape(-1, *kind.shape)
 
 
 def _words_in_context(batches: Iterator[pa.RecordBatch], counts: WordCounts, groups: int) -> Iterator[pa.RecordBatch]:
@@ -240,11 +243,11 @@ def _words_in_context(batches: Iterator[pa.RecordBatch], counts: WordCounts, gro
         yield from pieces()
 
 
-def _gain_by_text(group: pa.Table, counts: WordCounts) -> pa.Table:
-    """Train the contexts of one group and sum up what they add to each text's log10 probability."""
-    texts = np.frombuffer(b"".join(group["texts"].to_pylist()), np.int64)
-    lengths = np.ascontiguousarray(_unpacked(group["lengths"], group["n_texts"].to_pylist(), 8)).view(np.int64)[:, 0]
-    words = np.ascontiguousarray(_unpacked(group["words"], group["n_words"].to_pylist(), 16)).view(np.uint32)
+def _gain_by_text(group: pa.Table, counts: WordCounts, ranges: int) -> pa.Table:
+    """Train the contexts of one group; what they add to each text's log10 probability, in one piece for each range of texts."""
+    texts = np.frombuffer(b"".join(group["texts"].to_pylist()), np.uint64)
+    lengths = _unpacked(group["lengths"], group["n_texts"].to_pylist(), np.int64)
+    words = _unpacked(group["words"], group["n_words"].to_pylist(), np.dtype((np.uint32, 4)))
     lengths, trains = lengths >> 1, np.repeat((lengths & 1).astype(np.float64), lengths >> 1)
     order = np.argsort(words[:, 1])
     word, last, second, third = words[order].T.astype(np.int64)
@@ -259,7 +262,23 @@ def _gain_by_text(group: pa.Table, counts: WordCounts) -> pa.Table:
     gain[order] = (context_gain(last, third, classes, class_weight / counts.class_weight.sum(), trains)
                    + context_gain(last << 6 | classes, second, word, weight / class_weight, trains))
     begins = np.concatenate([[0], np.cumsum(lengths[:-1])])
-    return pa.table({"text": texts, "words": lengths, "context": (np.add.reduceat(gain, begins) / np.log(10)).astype(np.float32)})
+    keys, at = np.unique(texts, return_inverse=True)
+    n_words = np.bincount(at, lengths).astype(np.uint32)
+    context = (np.bincount(at, np.add.reduceat(gain, begins)) / np.log(10)).astype(np.float32)
+    in_range = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, in_range[1:] != in_range[:-1]))
+    pieces = [slice(start, end) for start, end in zip(starts, np.append(starts[1:], len(keys)))]
+    packed = lambda values: pa.array([_packed(values[piece]).to_pybytes() for piece in pieces], pa.binary())
+    return pa.table({"range": in_range[starts], "n_texts": [piece.stop - piece.start for piece in pieces],
+                     "texts": packed(keys), "words": packed(n_words), "context": packed(context)})
+
+
+def _sum_by_text(pieces: pa.Table) -> pa.Table:
+    """What all groups together add to each text of one range, for each of its words."""
+    sizes = pieces["n_texts"].to_pylist()
+    keys, at = np.unique(_unpacked(pieces["texts"], sizes, np.uint64), return_inverse=True)
+    context = np.bincount(at, _unpacked(pieces["context"], sizes, np.float32)) / np.bincount(at, _unpacked(pieces["words"], sizes, np.uint32))
+    return pa.table({"text": keys.view(np.int64), "context": context})
 
 
 def _score(batches: Iterator[pa.RecordBatch], counts: WordCounts) -> Iterator[pa.RecordBatch]:
@@ -307,13 +326,15 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
     rare = scored.select("row", F.explode("rest").alias("word")).join(table.where(F.col("n") < counts.least), "word", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"))
 
-    groups = int(scored.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_WORDS + 1
+    tokens = int(scored.agg(F.sum("n_tokens")).first()[0] or 0)
+    groups, ranges = tokens // GROUP_WORDS + 1, tokens // RANGE_WORDS + 1
     sent = source.select("key", "learns", "text").mapInArrow(
-        lambda batches: _words_in_context(batches, shared.value, groups), 
+        lambda batches: _words_in_context(batches, shared.value, groups),
         "group long, n_texts long, n_words long, texts binary, lengths binary, words binary")
-    found = sent.groupBy("group").applyInArrow(lambda group: _gain_by_text(group, shared.value), "text long, words long, context float")
+    found = sent.groupBy("group").applyInArrow(
+        lambda group: _gain_by_text(group, shared.value, ranges), "range long, n_texts long, texts binary, words binary, context binary")
     # Equal rows share a key, and so their sums: each gets its part by the number of words.
-    found = found.groupBy("text").agg((F.sum("context") / F.sum("words")).alias("context"))
+    found = found.groupBy("range").applyInArrow(_sum_by_text, "text long, context double")
 
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     base = float(np.log10(counts.tokens + SMOOTHING * (counts.words + 1)))

@@ -232,6 +232,7 @@ def test_language_model_scores_repeated_rows_alike_in_any_number_of_groups(spark
     docs = spark.createDataFrame(rows, SCHEMA)
     for size in (language_model.GROUP_WORDS, 500):
         monkeypatch.setattr(language_model, "GROUP_WORDS", size)
+        monkeypatch.setattr(language_model, "RANGE_WORDS", 4 * size)
         found = collections.defaultdict(list)
         for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect():
             found[r.doc_id].append(r.score)
