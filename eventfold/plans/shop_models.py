@@ -3,22 +3,22 @@
 Order lines are first reduced to one summary row per user and month. Each
 summary is then tagged with the later months it is history for, so the features of every training month come from one
 aggregation over a table of users x months, never from the raw lines again.
-A classifier ranks users by the chance of a target order in the month; a
-regressor predicts the day of the first one.
+A classifier ranks users by the chance of a target order in the month. The same chance gives the day of the first one,
+which comes earlier for those who order often.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventfold.functions.core import count_if
 from eventfold.operators import models as ml
 from eventfold.plans.shop_orders import (
-    BASELINE_K, FORECAST_MONTH, first_target_days, frequency_baseline, is_target, orders, ranked_date_scores,
+    BASELINE_K, FORECAST_MONTH, closeness, first_target_days, frequency_baseline, is_target, orders, ranked_date_scores,
 )
 from eventfold.session import cut_lineage
 from eventfold.sources.sinks import store, write_delimited
@@ -74,20 +74,27 @@ def month_rows(lines: DataFrame, months: list[dt.date]) -> DataFrame:
     return ml.fill_features(rows, SHOP_FEATURES)
 
 
+def likely_first_day(chance: Column, month: dt.date) -> Column:
+    """The day of ``month`` expected to score best as the first order of someone who orders in it with this chance.
+
+    Orders that fall at random through a month, with a chance of none of 1 - ``chance``, come at the rate -ln(1 - ``chance``);
+    the chance that the first is still to come falls by that rate. Of equally good days the first is taken.
+    """
+    days = F.sequence(F.lit(1), F.dayofmonth(F.last_day(F.lit(month))))
+    rate = -F.log(F.greatest(1 - chance, F.lit(1e-9))) / F.size(days)
+    gain = lambda day: F.aggregate(days, F.lit(0.0), lambda total, first: total + F.exp(-rate * first) * closeness(day - first))
+    return -F.array_max(F.transform(days, lambda day: F.struct(gain(day).alias("gain"), (-day).alias("early"))))["early"]
+
+
 def forecast_month(rows: DataFrame, month: dt.date, k: int = BASELINE_K) -> DataFrame:
-    """Rank users of ``month`` by P(target order) from models fitted on earlier months; predict the day."""
+    """Rank users of ``month`` by P(target order), learned from earlier months, and predict the day."""
     train = rows.filter(F.col("target_month") < F.lit(month))
     score = rows.filter(F.col("target_month") == F.lit(month))
-    clf = ml.fit(train, SHOP_FEATURES, ml.classifier("gbt", trees=30, depth=4))
-    reg = ml.fit(train.filter(F.col("label") == 1), SHOP_FEATURES, ml.regressor("gbt", label="first_dom", trees=20,
-                                                                              depth=3))
-    scored = ml.positive_probability(clf, score, "probability")
-    scored = ml.predicted_value(reg, scored, "_dom")
-    last_day = F.dayofmonth(F.last_day(F.lit(month)))
-    dom = F.least(F.greatest(F.round("_dom").cast("int"), F.lit(1)), last_day)
-    top = scored.orderBy(F.col("probability").desc(), "user_id").limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("probability").desc(), "user_id")))
-    return ranked.select("user_id", F.date_add(F.lit(month), dom - 1).alias("pred_date"), F.col("rank").cast("int"))
+    model = ml.fit(train, SHOP_FEATURES, ml.classifier("lr"), scale=True)
+    order = [F.col("probability").desc(), F.col("user_id")]
+    top = ml.positive_probability(model, score, "probability").orderBy(*order).limit(k)
+    return top.select("user_id", F.date_add(F.lit(month), likely_first_day(F.col("probability"), month) - 1).alias("pred_date"),
+                      F.row_number().over(Window.orderBy(*order)).alias("rank"))
 
 
 def purchase_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -239,6 +239,11 @@ FROM r WHERE rank <= 50000"""
 PURCHASE_DATE_BASELINE_SQL = _baseline_sql("2025-08-01", "2025-07-01")
 
 
+def closeness(days: Column) -> Column:
+    """1 for the right day, falling with the square of the days between."""
+    return F.lit(10.0) / (F.lit(10.0) + days * days)
+
+
 def ranked_date_scores(predicted: DataFrame, actual: DataFrame) -> DataFrame:
     """S1 (weighted hit rate by rank), S2 (date closeness of hits over actual buyers) and 0.4 S1 + 0.6 S2.
 
@@ -251,7 +256,7 @@ def ranked_date_scores(predicted: DataFrame, actual: DataFrame) -> DataFrame:
     hit = F.coalesce(F.col("_hit"), F.lit(0))
     d = F.datediff("pred_date", "_day")
     parts = j.agg(F.sum(hit * w).alias("_hw"), F.sum(w).alias("_w"),
-                  F.sum(F.when(hit == 1, F.lit(10.0) / (F.lit(10.0) + d * d))).alias("_close"))
+                  F.sum(F.when(hit == 1, closeness(d))).alias("_close"))
     n_actual = actual.agg(F.count(F.lit(1)).alias("_a"))
     s1 = F.coalesce(F.try_divide(F.col("_hw"), F.col("_w")), F.lit(0.0))
     s2 = F.coalesce(F.try_divide(F.col("_close"), F.col("_a")), F.lit(0.0))
