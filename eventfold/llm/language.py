@@ -108,17 +108,20 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> ByteNetwork | None:
     """Fit the network on one window of each sampled text that has a label; None if no text has one.
 
-    Up to ``WINDOWS_PER_LANGUAGE`` texts per language are wanted; they are chosen by the hash of their id.
+    Up to ``WINDOWS_PER_LANGUAGE`` texts per language are wanted; they are chosen by the hash of their id, or of the text
+    where the id is NULL. Rows that share an id, or a text without one, give a single window.
     """
     text, label = F.col(text_column), F.col(label_column)
+    place = F.when(F.col(id_column).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_column))
     usable = docs.where(label.isNotNull() & text.rlike(r"\p{L}")).select(
-        label.alias("label"), F.pmod(F.xxhash64(id_column), F.lit(1 << 30)).alias("draw"), text.alias("text"))
+        label.alias("label"), F.pmod(place, F.lit(1 << 30)).alias("draw"), text.alias("text"))
     counts = docs.where(label.isNotNull()).groupBy(label.alias("label")).count()
     # One row per language.
     chosen = usable.join(F.broadcast(counts), "label").where(
         F.col("draw") / 2**30 < WINDOWS_PER_LANGUAGE / F.col("count"))
     start = F.pmod(F.col("draw"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))) + 1
-    rows = chosen.select("label", F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("text")).orderBy("label", "text").toArrow()
+    windows = chosen.groupBy("label", "draw").agg(F.min(F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES))).alias("text"))
+    rows = windows.select("label", "text").orderBy("label", "text").toArrow()
     if not len(rows):
         return None
     languages = sorted(set(rows["label"].to_pylist()))

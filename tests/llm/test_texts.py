@@ -240,6 +240,16 @@ def test_language_model_scores_repeated_rows_alike_in_any_number_of_groups(spark
         assert found[40][0] > -500  # a word that always follows itself is all but certain
 
 
+def test_language_sample_stays_small_without_ids(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "fit", lambda self, windows, labels: seen.append(len(windows)))
+    monkeypatch.setattr(language.ByteNetwork, "compile", lambda self: None)
+    monkeypatch.setattr(language, "WINDOWS_PER_LANGUAGE", 100)
+    rows = [(None, f"text {i}" if i % 3 else "a copy", "xx") for i in range(3000)]
+    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 30 < seen[0] < 150
+
+
 def test_language_is_told_on_held_out_texts(spark):
     rng = random.Random(3)
     syllables = {"xx": ["ka", "to", "mi"], "yy": ["sch", "ung", "er"], "zz": ["é", "eau", "que"]}
