@@ -60,7 +60,7 @@ def _token_counts(places: DataFrame, rules: Iterable[UrlRule]) -> Counter:
         return Counter()
     wanted = places.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
     found = places.select(F.explode(F.regexp_extract_all("place", F.lit(TOKEN), 0)).alias("token"))
-    return Counter({r["token"]: r["count"] for r in found.join(wanted, "token").groupBy("token").count().collect()})
+    return Counter({r["token"]: r["count"] for r in found.join(F.broadcast(wanted), "token").groupBy("token").count().collect()})
 
 
 def index_rules(rules: Iterable[UrlRule], counts: Counter) -> dict[str | None, list]:
