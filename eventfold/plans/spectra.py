@@ -28,9 +28,17 @@ def shape_features(flux: str) -> Column:
     values lie at the mean; a spectrum without any variation has only zeros.
     """
     known = F.filter(flux, lambda x: x.isNotNull() & ~F.isnan(x))
-    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, x: a + x), F.size(known))
-    spread = F.sqrt(F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)), F.size(known)))
-    return F.transform(flux, lambda x: F.coalesce(F.try_divide(F.nanvl(x, F.lit(None)) - mean, spread), F.lit(0.0)))
+
+    def over_known(total: Column) -> Column:
+        return F.try_divide(total, F.size(known))
+
+    # Mean and spread are elements of arrays, so that they are worked out once per spectrum and not once per value.
+    def centred(mean: Column) -> Column:
+        spread = F.sqrt(over_known(F.aggregate(known, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))))
+        return F.transform(F.array(spread), lambda s: F.transform(
+            flux, lambda x: F.coalesce(F.try_divide(F.nanvl(x, F.lit(None)) - mean, s), F.lit(0.0))))[0]
+
+    return F.transform(F.array(over_known(F.aggregate(known, F.lit(0.0), lambda a, x: a + x))), centred)[0]
 
 
 def _summed_up(values: str) -> Column:

@@ -17,6 +17,7 @@ from eventfold.operators.ranking import auc_from_counts, global_positions, rank_
 from eventfold.operators.stats import group_quantiles, mode_of
 from eventfold.plans.behaviour import downsample
 from eventfold.plans.driving import sessions_of
+from eventfold.plans.spectra import shape_features
 
 
 def test_keyed_hash_matches_md5(spark):
@@ -132,3 +133,11 @@ def test_downsample_keeps_exact_ratio(spark):
     neg = sorted((int(hashlib.md5(f"7:{u}:{i}".encode()).hexdigest()[:8], 16), u, i) for u, i, lab in rows if lab == 0)
     want = {(u, i) for _, u, i in neg[:3 * pos]}
     assert {(r.user_id, r.item_id) for r in out.filter("label = 0").collect()} == want
+
+
+def test_long_spectrum_is_centred_and_scaled(spark):
+    flux = [float((i * 37) % 101) for i in range(2000)]
+    mean = sum(flux) / len(flux)
+    spread = (sum((x - mean) ** 2 for x in flux) / len(flux)) ** 0.5
+    shape = spark.createDataFrame([(flux,)], "flux array<double>").select(shape_features("flux").alias("s")).first().s
+    assert shape == pytest.approx([(x - mean) / spread for x in flux])
