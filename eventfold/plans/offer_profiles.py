@@ -17,6 +17,7 @@ from eventfold.operators.snapshots import OFFER_SNAPSHOTS, history_rows, snapsho
 from eventfold.plans.offer_sequences import trailing_rows
 from eventfold.plans.offers import SNAPSHOTS_SQL, offline_log
 from eventfold.plans.sqltext import TIMELY, VALID_OFFLINE
+from eventfold.session import cut_lineage
 
 #: Stands for "no such offer" in neighbour features.
 NO_OFFER = -2
@@ -139,37 +140,44 @@ FROM c JOIN g ON c.user_id = g.user_id AND c.coupon_id = g.coupon_id
 def merchant_trailing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 30- and 60-day coupon profile per merchant, user-merchant pair and user-coupon pair.
 
-    The log is summed once per user, merchant, coupon and window; the three levels are rolled up from that.
-    An id that a level doesn't use is -1.
+    The rows of a pair are brought together before they are repeated for each window that holds them. Distinct users
+    and coupons are counted as rows of a finer level, which has one row for each. An id that a level doesn't use is -1.
     """
+    log = cut_lineage(offline_log(spark, data_dir).select(
+        "user_id", "merchant_id", "coupon_id", "distance", "kind", "date_received", "date_pay"))
     window = ["snapshot_end", "horizon"]
-    used_distance = F.when(F.col("is_used"), F.col("distance"))
-    finest = trailing_rows(offline_log(spark, data_dir), ["user_id", "merchant_id", "coupon_id", "distance"]).groupBy(
-        "user_id", "merchant_id", "coupon_id", *window).agg(
-        *[count_if(F.col(f"is_{c}")).alias(c) for c in ("received", "used", "timely")],
-        count_if(F.col("is_purchase")).alias("purchases"), F.sum("use_days").alias("_days"),
-        F.sum(used_distance).alias("_distance"), F.count(used_distance).alias("_distances"))
-    none = F.lit(-1).cast("bigint")
-
-    def level(name: str, user: Column, merchant: Column, coupon: Column) -> Column:
-        return F.struct(F.lit(name).alias("level"), user.alias("user_id"), merchant.alias("merchant_id"),
-                        coupon.alias("coupon_id"))
-
-    user, merchant, coupon = F.col("user_id"), F.col("merchant_id"), F.col("coupon_id")
-    levels = F.array(level("merchant", none, merchant, none), level("user_merchant", user, merchant, none),
-                     level("user_coupon", user, none, coupon))
-    rolled = finest.withColumn("_l", F.explode(F.filter(levels, lambda x: x["coupon_id"].isNotNull()))).groupBy(
-        "_l.level", "_l.user_id", "_l.merchant_id", "_l.coupon_id", *window).agg(
-        *[F.sum(c).alias(c) for c in ("received", "used", "timely", "purchases")],
-        F.count_distinct(F.when(F.col("purchases") > 0, user)).alias("users"),
-        F.count_distinct(F.when(F.col("received") > 0, coupon)).alias("coupons"),
-        *[F.sum(c).alias(c) for c in ("_days", "_distance", "_distances")])
-    return rolled.select(
-        "level", "user_id", "merchant_id", "coupon_id", *window, "received", "used", "timely", "purchases", "users",
-        "coupons", safe_ratio("_days", "used").alias("use_days_mean"),
-        safe_ratio("_distance", "_distances").alias("distance_mean"),
-        safe_ratio("used", "received", on_zero=-1.0).alias("use_rate"),
-        safe_ratio("timely", "received", on_zero=-1.0).alias("timely_rate"))
+    counts, sums = ["received", "used", "timely", "purchases"], ["_days", "_distance", "_distances"]
+
+    def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        used_distance = F.when(F.col("is_used"), F.col("distance"))
+        return trailing_rows(rows, [*keys, "distance"]).groupBy(*keys, *window).agg(
+            *[count_if(F.col(f"is_{c}")).alias(c) for c in counts[:3]], count_if(F.col("is_purchase")).alias("purchases"),
+            F.sum("use_days").alias("_days"), F.sum(used_distance).alias("_distance"), F.count(used_distance).alias("_distances"))
+
+    def rolled_up(finer: DataFrame, keys: list[str], users: Column, coupons: Column) -> DataFrame:
+        return finer.groupBy(*keys, *window).agg(
+            *[F.sum(c).alias(c) for c in counts + sums], users.cast("bigint").alias("users"), coupons.cast("bigint").alias("coupons"))
+
+    bought, got = F.col("purchases") > 0, F.col("received") > 0
+    pairs = rolled_up(summed(log.repartition("user_id", "merchant_id"), ["user_id", "merchant_id", "coupon_id"]),
+                      ["user_id", "merchant_id"], F.max(F.when(bought, 1).otherwise(0)), F.count_if(got & F.col("coupon_id").isNotNull()))
+    coupons = summed(log.where(is_coupon()).repartition("user_id", "coupon_id"), ["user_id", "coupon_id"]).withColumns(
+        {"users": bought.cast("bigint"), "coupons": got.cast("bigint")})
+    by_coupon = summed(log, ["merchant_id", "coupon_id"]).withColumns(
+        {"users": F.lit(0).cast("bigint"), "coupons": (got & F.col("coupon_id").isNotNull()).cast("bigint")})
+    buyers = pairs.select("merchant_id", *window, *[F.lit(None).cast(by_coupon.schema[c].dataType).alias(c) for c in counts + sums],
+                          "users", F.lit(0).cast("bigint").alias("coupons"))
+    merchants = rolled_up(by_coupon.drop("coupon_id").unionByName(buyers), ["merchant_id"], F.sum("users"), F.sum("coupons"))
+
+    def level(name: str, rows: DataFrame) -> DataFrame:
+        ids = [F.col(c) if c in rows.columns else F.lit(-1).cast("bigint").alias(c) for c in ("user_id", "merchant_id", "coupon_id")]
+        return rows.select(
+            F.lit(name).alias("level"), *ids, *window, *counts, "users", "coupons", safe_ratio("_days", "used").alias("use_days_mean"),
+            safe_ratio("_distance", "_distances").alias("distance_mean"),
+            safe_ratio("used", "received", on_zero=-1.0).alias("use_rate"),
+            safe_ratio("timely", "received", on_zero=-1.0).alias("timely_rate"))
+
+    return level("merchant", merchants).unionByName(level("user_merchant", pairs)).unionByName(level("user_coupon", coupons))
 
 
 _TRAILING_LEVEL_SQL = f"""

@@ -17,6 +17,7 @@ from eventfold.operators.ranking import auc_from_counts, global_positions, rank_
 from eventfold.operators.stats import group_quantiles, mode_of
 from eventfold.plans.behaviour import downsample
 from eventfold.plans.driving import sessions_of
+from eventfold.plans.offer_profiles import merchant_trailing_profile
 from eventfold.plans.spectra import shape_features
 
 
@@ -141,3 +142,8 @@ def test_long_spectrum_is_centred_and_scaled(spark):
     spread = (sum((x - mean) ** 2 for x in flux) / len(flux)) ** 0.5
     shape = spark.createDataFrame([(flux,)], "flux array<double>").select(shape_features("flux").alias("s")).first().s
     assert shape == pytest.approx([(x - mean) / spread for x in flux])
+
+
+def test_trailing_profile_counts_users_and_coupons_without_repeating_rows(spark, data_root, capsys):
+    merchant_trailing_profile(spark, f"{data_root}/sf0.001").explain()
+    assert "Expand" not in capsys.readouterr().out
