@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventfold.operators import models as ml
-from eventfold.plans.ads import HOLDOUT_DAY, LOCAL_OFFSET_HOURS, category_parts, impressions
+from eventfold.plans.ads import HOLDOUT_DAY, LOCAL_OFFSET_HOURS, category_parts
 from eventfold.functions.core import local_fields
 from eventfold.session import cut_lineage
 from eventfold.sources.sinks import store, write_delimited
+from eventfold.sources.tables import read_table
 
 LEVELS = ["item_price_level", "item_sales_level", "item_collected_level", "item_pv_level", "user_gender_id",
           "user_age_level", "user_occupation_id", "user_star_level", "context_page_id", "shop_review_num_level",
@@ -33,22 +34,21 @@ BAG_FRACTION = 0.8
 
 def ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per distinct impression, with ``is_trade`` as label and ``_utc_day``."""
-    ads = impressions(spark, data_dir)
     lf = local_fields("context_timestamp", LOCAL_OFFSET_HOURS)
-    rows = ads.withColumns({"_day": lf["day"], "_hour": lf["hour"], "_utc_day": local_fields("context_timestamp", 0)["day"]})
+    predicted = F.transform(F.split("predict_category_property", ";"), lambda x: F.split(x, ":")[0])
+    # The long texts are summed up first, so that no shuffle carries them.
+    rows = read_table(spark, data_dir, "ad_impressions").select(
+        "instance_id", "user_id", "item_id", "shop_id", "context_timestamp", *LEVELS,
+        lf["day"].alias("_day"), lf["hour"].alias("_hour"), local_fields("context_timestamp", 0)["day"].alias("_utc_day"),
+        lf["hour"].alias("hour"), F.size(category_parts()).alias("n_categories"),
+        F.size(F.split("item_property_list", ";")).alias("n_properties"),
+        F.size(F.array_intersect(category_parts(), predicted)).alias("category_hit"),
+        F.col("is_trade").cast("double").alias("label")).dropDuplicates(["instance_id"])
     for name, keys in COUNTS.items():
         # At most one row per second of a day and key, however many impressions a shop has.
         so_far = Window.partitionBy(*keys).orderBy("context_timestamp")
         seconds = rows.groupBy(*keys, "context_timestamp").agg(F.count(F.lit(1)).alias("_n"))
         rows = rows.join(seconds.select(*keys, "context_timestamp", F.sum("_n").over(so_far).alias(name)), [*keys, "context_timestamp"])
-    predicted = F.transform(F.split("predict_category_property", ";"), lambda x: F.split(x, ":")[0])
-    rows = rows.withColumns({
-        "hour": F.col("_hour"),
-        "n_categories": F.size(category_parts()),
-        "n_properties": F.size(F.split("item_property_list", ";")),
-        "category_hit": F.size(F.array_intersect(category_parts(), predicted)),
-        "label": F.col("is_trade").cast("double"),
-    })
     rows = rows.withColumns({c: F.when(F.col(c) != -1, F.col(c)) for c in LEVELS})
     return ml.fill_features(rows, AD_FEATURES)
 

@@ -86,3 +86,7 @@ def test_borrowers_without_earlier_loans_count_as_zero_in_the_baseline(spark, fo
     rows = loan_models.training_rows(spark, folder, loan_models.VALIDATION_CUTOFF).select("label", "sum_last").collect()
     expected = (sum((max(r.sum_last, 0) - r.label) ** 2 for r in rows) / len(rows)) ** 0.5
     assert metrics(spark, "loan_demand_forecast").previous_month_rmse == pytest.approx(expected)
+
+
+def test_ad_features_carry_no_long_texts(spark, folder):
+    assert "string" not in dict(ad_models.ad_rows(spark, folder).dtypes).values()
