@@ -88,5 +88,12 @@ def test_borrowers_without_earlier_loans_count_as_zero_in_the_baseline(spark, fo
     assert metrics(spark, "loan_demand_forecast").previous_month_rmse == pytest.approx(expected)
 
 
+def test_trees_learn_in_a_bounded_number_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 400, 1, 40 * cores)
+    assert ml.gathered(rows, 400).rdd.getNumPartitions() == 1
+    assert ml.gathered(rows, 900_000).rdd.getNumPartitions() == 2 * cores
+
+
 def test_ad_features_carry_no_long_texts(spark, folder):
     assert "string" not in dict(ad_models.ad_rows(spark, folder).dtypes).values()
