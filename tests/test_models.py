@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 
 from eventfold.functions.core import keyed_unit
 from eventfold.operators import models as ml
-from eventfold.plans import ad_models, loan_models, vector_models
+from eventfold.plans import ad_models, loan_models, offer_models, vector_models
+from eventfold.plans.offers import offline_log
 from eventfold.session import output_path
 
 
@@ -97,3 +98,9 @@ def test_trees_learn_in_a_bounded_number_of_tasks(spark):
 
 def test_ad_features_carry_no_long_texts(spark, folder):
     assert "string" not in dict(ad_models.ad_rows(spark, folder).dtypes).values()
+
+
+def test_offer_counts_are_not_copied_for_every_salt(spark, folder, capsys):
+    offer_models.labelled_rows(offline_log(spark, folder, materialize=True)).explain()
+    # One salted join for the merchants' receipts in the window and one for their history.
+    assert capsys.readouterr().out.count("Generate explode") == 2
