@@ -32,6 +32,46 @@ BAGS = 20
 BAG_FRACTION = 0.8
 
 
+def _seen_that_day(rows: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: impressions of the same ``key`` and day up to the row's own second.
+
+    Each hour is counted on its own and raised by the hours before it, so that the rows of a frequent item or shop
+    are dealt to many tasks.
+    """
+    part = [key, "_day", "_hour"]
+    before = Window.partitionBy(key, "_day").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).select(
+        *part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.count(F.lit(1)).over(Window.partitionBy(*part).orderBy("context_timestamp"))
+    return rows.withColumn(out, own).join(hours, part).withColumn(out, F.col(out) + F.col("_before")).drop("_before")
+
+
+def with_counts(rows: DataFrame) -> DataFrame:
+    """Add the counts of impressions so far to rows with a user, item, shop and time; others are left out.
+
+    Only ids and times are shuffled for the counts, and each count reads the rows themselves, not the result of the
+    one before. For that they are stored with a number for each row.
+    """
+    rows = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    ids = rows.select("_row", "user_id", "item_id", "shop_id", "context_timestamp", "_day", "_hour").dropna(
+        subset=["user_id", "context_timestamp"])
+
+    def so_far(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy("context_timestamp")
+
+    of_user = ids.withColumns({
+        "n_user_day": F.count(F.lit(1)).over(so_far("user_id", "_day")),
+        "n_user_hour": F.count(F.lit(1)).over(so_far("user_id", "_day", "_hour")),
+        "n_user_item_day": F.count("shop_id").over(so_far("user_id", "_day", "item_id"))})
+    with_item = ids.dropna(subset=["item_id"])
+    of_item = _seen_that_day(with_item.select("_row", "item_id", "context_timestamp", "_day", "_hour"), "item_id", "n_item_day")
+    of_shop = _seen_that_day(with_item.dropna(subset=["shop_id"]).select(
+        "_row", "shop_id", "context_timestamp", "_day", "_hour"), "shop_id", "n_shop_day")
+    for counted, names in ((of_user, ["n_user_day", "n_user_hour", "n_user_item_day"]), (of_item, ["n_item_day"]), (of_shop, ["n_shop_day"])):
+        rows = rows.join(counted.select("_row", *names), "_row")
+    return rows.drop("_row")
+
+
 def ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per distinct impression, with ``is_trade`` as label and ``_utc_day``."""
     lf = local_fields("context_timestamp", LOCAL_OFFSET_HOURS)
@@ -44,11 +84,7 @@ def ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.split("item_property_list", ";")).alias("n_properties"),
         F.size(F.array_intersect(category_parts(), predicted)).alias("category_hit"),
         F.col("is_trade").cast("double").alias("label")).dropDuplicates(["instance_id"])
-    for name, keys in COUNTS.items():
-        # At most one row per second of a day and key, however many impressions a shop has.
-        so_far = Window.partitionBy(*keys).orderBy("context_timestamp")
-        seconds = rows.groupBy(*keys, "context_timestamp").agg(F.count(F.lit(1)).alias("_n"))
-        rows = rows.join(seconds.select(*keys, "context_timestamp", F.sum("_n").over(so_far).alias(name)), [*keys, "context_timestamp"])
+    rows = with_counts(rows)
     rows = rows.withColumns({c: F.when(F.col(c) != -1, F.col(c)) for c in LEVELS})
     return ml.fill_features(rows, AD_FEATURES)
 

@@ -104,3 +104,15 @@ def test_offer_counts_are_not_copied_for_every_salt(spark, folder, capsys):
     offer_models.labelled_rows(offline_log(spark, folder, materialize=True)).explain()
     # One salted join for the merchants' receipts in the window and one for their history.
     assert capsys.readouterr().out.count("Generate explode") == 2
+
+
+def test_impressions_so_far_are_counted_from_one_stored_table(spark):
+    # Made up for this test: (instance_id, user_id, item_id, shop_id, second of the day).
+    seen = [(1, 1, 1, 1, 10), (2, 1, 1, 1, 10), (3, 1, 2, 1, 4000), (4, 2, 1, 1, 4000), (5, 1, 1, 2, 9000), (6, 1, 1, None, 5)]
+    rows = spark.createDataFrame(seen, "instance_id long, user_id long, item_id long, shop_id long, context_timestamp long")
+    rows = rows.selectExpr("*", "DATE '2025-09-01' AS _day", "int(context_timestamp / 3600) AS _hour")
+    out = ad_models.with_counts(rows)
+    # The impression without a shop is left out, but counts for its user and item.
+    assert {r.instance_id: (r.n_user_day, r.n_user_hour, r.n_item_day, r.n_shop_day, r.n_user_item_day) for r in out.collect()} == {
+        1: (3, 3, 3, 2, 2), 2: (3, 3, 3, 2, 2), 3: (4, 1, 1, 4, 1), 4: (1, 1, 4, 4, 1), 5: (5, 1, 5, 1, 3)}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 5
