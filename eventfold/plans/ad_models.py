@@ -162,14 +162,12 @@ def fit_logistic(spark: SparkSession, data_dir: str, penalty: str = "l2") -> Dat
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of boosted trees and a random forest on the training days, each summing to 1, and their mean."""
-    rows = ad_rows(spark, data_dir)
-    train, _ = split_days(rows)
-    train = train.persist()
+    # Stored, since each of the many tasks would report on all steps that its rows came from.
+    train = cut_lineage(split_days(ad_rows(spark, data_dir))[0].select("label", *AD_FEATURES))
     per_model = []
     for name, est in (("gbt", ml.classifier("gbt", trees=30, depth=4)), ("rf", ml.classifier("rf", trees=30, depth=6))):
         model = ml.fit(train, AD_FEATURES, est)
         per_model += [(name, f, v) for f, v in ml.tree_importances(model, AD_FEATURES)]
-    train.unpersist()
     table = spark.createDataFrame(per_model, "model string, feature string, importance double")
     mean = table.groupBy("feature").agg(F.avg("importance").alias("importance")).select(
         F.lit("mean").alias("model"), "feature", "importance")

@@ -116,3 +116,10 @@ def test_impressions_so_far_are_counted_from_one_stored_table(spark):
     assert {r.instance_id: (r.n_user_day, r.n_user_hour, r.n_item_day, r.n_shop_day, r.n_user_item_day) for r in out.collect()} == {
         1: (3, 3, 3, 2, 2), 2: (3, 3, 3, 2, 2), 3: (4, 1, 1, 4, 1), 4: (1, 1, 4, 4, 1), 5: (5, 1, 5, 1, 3)}
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 5
+
+
+def test_importances_are_learned_from_stored_rows(spark, data_root, monkeypatch):
+    plans, fit = [], ad_models.ml.fit
+    monkeypatch.setattr(ad_models.ml, "fit", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(df, *rest))
+    ad_models.feature_importance(spark, f"{data_root}/sf0.001")
+    assert len(plans) == 2 and not any("Join" in p or "Window" in p for p in plans)
