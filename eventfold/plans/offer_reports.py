@@ -115,6 +115,21 @@ RULES = (
 )
 
 
+#: Rows that one task compares with each other.
+COMPARED_PER_TASK = 500_000
+
+
+def exact_repeats(rows: DataFrame) -> DataFrame:
+    """One row: how many rows equal an earlier one in every column.
+
+    Equal rows are brought together first, in more tasks the more rows there are. Distinct rows are thus never
+    gathered where they were read, and what a task keeps in memory doesn't grow with the table.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // COMPARED_PER_TASK))
+    groups = rows.repartition(parts, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("exact_repeats"))
+
+
 def offer_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw offline rows breaking each cross-column rule, one row per rule (zeros kept)."""
     raw = read_table(spark, data_dir, "offline_offers")
@@ -134,8 +149,7 @@ def offer_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(bad("date_received", recv_d) | bad("date_pay", pay_d)).alias("bad_date"),
         count_if(pay_d < recv_d).alias("pay_before_receipt"),
         count_if(~is_missing("distance") & parse_distance("distance").isNull()).alias("bad_distance"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*raw.columns))).alias("exact_repeats"),
-    )
+    ).crossJoin(exact_repeats(raw))
     stack = ", ".join(f"'{r}', CAST(`{r}` AS BIGINT)" for r in RULES)
     return counts.select(F.expr(f"stack({len(RULES)}, {stack}) AS (rule, violations)"))
 
