@@ -31,9 +31,13 @@ DRIVING_LATENESS_SECONDS = 3600
 
 
 def read_arrivals(spark: SparkSession, table: str, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the files in ``landing`` (oldest first) with the declared schema of ``table``."""
-    return (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+    """A stream of the files in ``landing`` (oldest first) with the declared schema of ``table``.
+
+    A file is often a single row group, which one task reads; its rows are dealt to all cores for the work that follows.
+    """
+    files = (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+             .option("recursiveFileLookup", "true").parquet(landing))
+    return files.repartition(spark.sparkContext.defaultParallelism)
 
 
 def valid_offline_stream(raw: DataFrame) -> DataFrame:
