@@ -123,3 +123,15 @@ def test_importances_are_learned_from_stored_rows(spark, data_root, monkeypatch)
     monkeypatch.setattr(ad_models.ml, "fit", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(df, *rest))
     ad_models.feature_importance(spark, f"{data_root}/sf0.001")
     assert len(plans) == 2 and not any("Join" in p or "Window" in p for p in plans)
+
+
+def test_stacked_model_learns_from_stored_scores(spark, folder, monkeypatch):
+    plans, fit = {}, ml.fit
+
+    def noted(df, features, *rest, **more):
+        plans[len(features)] = df._jdf.queryExecution().optimizedPlan().toString()
+        return fit(df, features, *rest, **more)
+
+    monkeypatch.setattr(ml, "fit", noted)
+    offer_models.offer_stacked_forecast(spark, folder)
+    assert len(plans) == 2 and not any("Join" in p or "UDF" in p for p in plans.values())
