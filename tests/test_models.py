@@ -135,3 +135,10 @@ def test_stacked_model_learns_from_stored_scores(spark, folder, monkeypatch):
     monkeypatch.setattr(ml, "fit", noted)
     offer_models.offer_stacked_forecast(spark, folder)
     assert len(plans) == 2 and not any("Join" in p or "UDF" in p for p in plans.values())
+
+
+def test_text_pipeline_reads_stored_word_lists(spark, folder, monkeypatch):
+    plans, fit = [], vector_models.Pipeline.fit
+    monkeypatch.setattr(vector_models.Pipeline, "fit", lambda self, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(self, df))
+    vector_models.text_classifier(spark, folder)
+    assert len(plans) == 1 and "Join" not in plans[0]
