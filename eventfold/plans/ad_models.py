@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from eventfold.operators import models as ml
 from eventfold.plans.ads import HOLDOUT_DAY, LOCAL_OFFSET_HOURS, category_parts
@@ -24,9 +24,8 @@ LEVELS = ["item_price_level", "item_sales_level", "item_collected_level", "item_
           "user_age_level", "user_occupation_id", "user_star_level", "context_page_id", "shop_review_num_level",
           "shop_star_level", "shop_review_positive_rate", "shop_score_service", "shop_score_delivery",
           "shop_score_description"]
-COUNTS = {"n_user_day": ["user_id", "_day"], "n_user_hour": ["user_id", "_day", "_hour"],
-          "n_item_day": ["item_id", "_day"], "n_shop_day": ["shop_id", "_day"], "n_user_item_day": ["user_id", "item_id", "_day"]}
-AD_FEATURES = LEVELS + ["hour", "n_categories", "n_properties", "category_hit"] + list(COUNTS)
+COUNTS = ["n_user_day", "n_user_hour", "n_item_day", "n_shop_day", "n_user_item_day"]
+AD_FEATURES = LEVELS + ["hour", "n_categories", "n_properties", "category_hit"] + COUNTS
 LOG_EPS = 1e-15
 BAGS = 20
 BAG_FRACTION = 0.8
@@ -56,7 +55,7 @@ def with_counts(rows: DataFrame) -> DataFrame:
     ids = rows.select("_row", "user_id", "item_id", "shop_id", "context_timestamp", "_day", "_hour").dropna(
         subset=["user_id", "context_timestamp"])
 
-    def so_far(*keys: str) -> Window:
+    def so_far(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy("context_timestamp")
 
     of_user = ids.withColumns({
