@@ -176,20 +176,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean holdout probability over 20 trees fitted on bootstrap samples of 80%, thresholded at 0.5.
 
-    The feature rows are checkpointed once; each tree scores that stored
-    table, and the per-tree probabilities are unioned and averaged per
-    impression, so the plan stays shallow however many trees there are.
+    The trees see every feature and grow side by side, each on its own sample, so that one pass over the stored
+    training rows serves a level of all of them.
     """
-    from pyspark.ml.classification import DecisionTreeClassifier
     rows = cut_lineage(ad_rows(spark, data_dir).select("instance_id", "_utc_day", "label", *AD_FEATURES))
     train, hold = split_days(rows)
-    scores = None
-    for i in range(BAGS):
-        sample = train.sample(withReplacement=True, fraction=BAG_FRACTION, seed=ml.SEED + i)
-        est = DecisionTreeClassifier(maxDepth=5, seed=ml.SEED + i, featuresCol="features", labelCol="label")
-        model = ml.fit(sample, AD_FEATURES, est)
-        part = ml.positive_probability(model, hold, "p").select("instance_id", "p")
-        scores = part if scores is None else scores.unionByName(part)
-    mean = scores.groupBy("instance_id").agg(F.avg("p").alias("probability"))
-    out = mean.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
-    return store(out, "bag_models")
+    bag = ml.classifier("rf", trees=BAGS, depth=5, rows=BAG_FRACTION, cols="all")
+    mean = ml.positive_probability(ml.fit(train, AD_FEATURES, bag), hold, "probability").select("instance_id", "probability")
+    return store(mean.withColumn("predicted", (F.col("probability") >= 0.5).cast("int")), "bag_models")

@@ -37,6 +37,16 @@ def test_logistic_beats_constant_rate(spark, folder):
     assert m.log_loss < m.constant_log_loss
 
 
+def test_bagged_trees_grow_together(spark, folder):
+    spark.sparkContext.setJobGroup("bagging", "bagged trees")
+    out = ad_models.bag_models(spark, folder)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("bagging")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 3 * ad_models.BAGS  # trees that grow one by one take several jobs each
+    assert out.count() == out.select("instance_id").distinct().count() > 0
+    assert out.filter("probability < 0 or probability > 1 or predicted <> int(probability >= 0.5)").count() == 0
+
+
 def test_loan_forecast_beats_last_month(spark, folder):
     out = loan_models.loan_demand_forecast(spark, folder)
     m = metrics(spark, "loan_demand_forecast")
