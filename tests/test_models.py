@@ -6,10 +6,11 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from eventfold.functions.core import keyed_unit
 from eventfold.operators import models as ml
-from eventfold.plans import ad_models, loan_models, offer_models, vector_models
+from eventfold.plans import ad_models, behaviour_models, loan_models, offer_models, vector_models
 from eventfold.plans.offers import offline_log
 from eventfold.session import output_path
 
@@ -152,3 +153,15 @@ def test_text_pipeline_reads_stored_word_lists(spark, folder, monkeypatch):
     monkeypatch.setattr(vector_models.Pipeline, "fit", lambda self, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(self, df))
     vector_models.text_classifier(spark, folder)
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_label_days_take_running_counts_instead_of_repeated_rows(spark, monkeypatch):
+    tagged, tag = [], behaviour_models.rolling_snapshots_of
+    monkeypatch.setattr(behaviour_models, "rolling_snapshots_of", lambda *a, **k: tagged.append(tag(*a, **k)) or tagged[-1])
+    days = behaviour_models.kept_days()
+    log = spark.createDataFrame([(1, 2, 1, 3, day, 10) for day in days],
+                                "user_id long, item_id long, behavior_type int, item_category long, day date, hour int")
+    last = behaviour_models.pair_features(log).where(F.col("label_day") == F.lit(behaviour_models.SCORING_DAY)).first()
+    assert (last.pair_t1_h1, last.pair_t1_h3, last.pair_t1_h9, last.user_t1_h9, last.item_t1_h9) == (1, 3, 9, 9, 9)
+    assert (last.pair_last_hour, last.pair_recency, last.label) == (10, 1, 0)
+    assert all(rows.count() <= len(days) for rows in tagged)
