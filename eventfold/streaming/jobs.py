@@ -48,9 +48,10 @@ def valid_offline_stream(raw: DataFrame) -> DataFrame:
                         F.col("t_date_pay").alias("date_pay"), F.col("t_kind").alias("kind"))
 
 
-def offer_daily_counts(spark: SparkSession, landing: str, name: str = "offer_daily_stream_counts") -> DataFrame:
+def offer_daily_counts(spark: SparkSession, landing: str, name: str = "offer_daily_stream_counts",
+                       files_per_batch: int = 1) -> DataFrame:
     """Per merchant and receipt day: received, used and timely coupon rows, counting rows up to 180 days late."""
-    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing))
+    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing, files_per_batch))
     coupons = rows.filter(F.col("kind").isin("unused", "used")).withColumn(
         "_et", F.col("date_received").cast("timestamp")).withWatermark("_et", OFFER_LATENESS)
     agg = coupons.groupBy("merchant_id", F.col("_et").alias("_day_ts")).agg(
@@ -62,10 +63,10 @@ def offer_daily_counts(spark: SparkSession, landing: str, name: str = "offer_dai
     return latest_rows(spark, path, ["merchant_id", "day"])
 
 
-def behaviour_hourly_counts(spark: SparkSession, landing: str,
-                            name: str = "behaviour_hourly_stream_counts") -> DataFrame:
+def behaviour_hourly_counts(spark: SparkSession, landing: str, name: str = "behaviour_hourly_stream_counts",
+                            files_per_batch: int = 1) -> DataFrame:
     """Per item, event hour and action type: rows, counting rows up to 48 hours late."""
-    log = read_arrivals(spark, "behaviour_log", landing).withColumn("_et", event_time()).withWatermark(
+    log = read_arrivals(spark, "behaviour_log", landing, files_per_batch).withColumn("_et", event_time()).withWatermark(
         "_et", BEHAVIOUR_LATENESS)
     agg = log.groupBy("item_id", F.window("_et", "1 hour").alias("_w"), "behavior_type").agg(
         F.count(F.lit(1)).alias("n"))
@@ -75,9 +76,10 @@ def behaviour_hourly_counts(spark: SparkSession, landing: str,
     return latest_rows(spark, path, ["item_id", "hour", "behavior_type"])
 
 
-def ad_hourly_conversion(spark: SparkSession, landing: str, name: str = "ad_hourly_stream_conversion") -> DataFrame:
+def ad_hourly_conversion(spark: SparkSession, landing: str, name: str = "ad_hourly_stream_conversion",
+                         files_per_batch: int = 1) -> DataFrame:
     """Per shop and UTC hour: distinct impressions and trades; copies of an instance within 24 hours count once."""
-    ads = read_arrivals(spark, "ad_impressions", landing).withColumn(
+    ads = read_arrivals(spark, "ad_impressions", landing, files_per_batch).withColumn(
         "_et", F.timestamp_seconds("context_timestamp")).withWatermark("_et", AD_LATENESS)
     unique = ads.dropDuplicatesWithinWatermark(["instance_id"])
     agg = unique.groupBy("shop_id", F.window("_et", "1 hour").alias("_w")).agg(
@@ -94,7 +96,8 @@ def _sessions(points: DataFrame) -> DataFrame:
         F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.count(F.lit(1)).alias("points"))
 
 
-def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_session_stream") -> DataFrame:
+def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_session_stream",
+                     files_per_batch: int = 1) -> DataFrame:
     """Driving sessions per device from arriving points; a session is emitted once the watermark closes it.
 
     The watermark is the latest point time seen minus one hour; points older
@@ -141,7 +144,7 @@ def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_ses
         keep.write.mode("overwrite").parquet(batch_folder(tail_path, batch_id))
         pts.unpersist()
 
-    raw = read_arrivals(spark, "driving_points", landing).select("terminal_no", "time")
+    raw = read_arrivals(spark, "driving_points", landing, files_per_batch).select("terminal_no", "time")
     run_to_end(raw.writeStream.foreachBatch(step), name, spark)
     closed = spark.read.parquet(closed_path).drop(BATCH_COLUMN)
     last_batch = spark.read.parquet(seen_path).agg(F.max(BATCH_COLUMN)).first()[0]
@@ -168,7 +171,8 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts], F.max("last_day").alias("last_day"))
 
 
-def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_profile_upsert") -> DataFrame:
+def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_profile_upsert",
+                         files_per_batch: int = 1) -> DataFrame:
     """Keep a per-user coupon profile current by merging each arriving file of offline rows into it.
 
     A micro-batch writes only the changes of the users that it touches. Every ``MERGE_EVERY`` batches the stored
@@ -195,6 +199,6 @@ def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_p
             merged = merge_profiles(spark.read.schema(schema).parquet(*older, *changes))
             merged.write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
 
-    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing))
+    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing, files_per_batch))
     run_to_end(rows.writeStream.foreachBatch(step), name, spark)
     return current(spark, spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0])
