@@ -10,6 +10,8 @@ files, it continues from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,13 @@ DRIVING_LATENESS_SECONDS = 3600
 def read_arrivals(spark: SparkSession, table: str, landing: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of the files in ``landing`` (oldest first) with the declared schema of ``table``.
 
-    A file is often a single row group, which one task reads; its rows are dealt to all cores for the work that follows.
+    A file is often a single row group, which one task reads. With fewer than one file for two cores in a batch, the rows
+    are dealt to all cores for the work that follows.
     """
+    cores = spark.sparkContext.defaultParallelism
     files = (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
              .option("recursiveFileLookup", "true").parquet(landing))
-    return files.repartition(spark.sparkContext.defaultParallelism)
+    return files.repartition(cores) if files_per_batch * 2 <= cores else files
 
 
 def valid_offline_stream(raw: DataFrame) -> DataFrame:
@@ -156,13 +160,12 @@ def driving_sessions(spark: SparkSession, landing: str, name: str = "driving_ses
 MERGE_EVERY = 20
 
 
-def _profile_of(rows: DataFrame) -> DataFrame:
-    """Per user: coupon rows received, used, used within 15 days, plain purchases, latest day seen."""
-    coupon = F.col("kind").isin("unused", "used")
-    return rows.groupBy("user_id").agg(
-        count_if(coupon).alias("received"), count_if(F.col("kind") == "used").alias("used"),
-        count_if(is_timely()).alias("timely"), count_if(F.col("kind") == "plain").alias("plain"),
-        F.greatest(F.max("date_received"), F.max("date_pay")).alias("last_day"))
+def profile_changes(rows: DataFrame) -> DataFrame:
+    """What each row adds to its user's profile: coupon received, used, used within 15 days, plain purchase, day seen."""
+    kind = F.col("kind")
+    adds = {"received": kind.isin("unused", "used"), "used": kind == "used", "timely": is_timely(), "plain": kind == "plain"}
+    return rows.select("user_id", *[does.cast("bigint").alias(c) for c, does in adds.items()],
+                       F.greatest("date_received", "date_pay").alias("last_day"))
 
 
 def merge_profiles(parts: DataFrame) -> DataFrame:
@@ -171,12 +174,18 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts], F.max("last_day").alias("last_day"))
 
 
+def _profile_of(rows: DataFrame) -> DataFrame:
+    """The profile of all rows at once."""
+    return merge_profiles(profile_changes(rows))
+
+
 def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_profile_upsert",
                          files_per_batch: int = 1) -> DataFrame:
     """Keep a per-user coupon profile current by merging each arriving file of offline rows into it.
 
-    A micro-batch writes only the changes of the users that it touches. Every ``MERGE_EVERY`` batches the stored
-    profile and the changes since are merged into a new one, so that the cost of a batch follows its own size.
+    A micro-batch writes what its rows change, without grouping them: few users come twice in one file. Every
+    ``MERGE_EVERY`` batches the stored profile and the changes since are merged into a new one, so that the cost
+    of a batch follows its own size.
     Each write replaces the folder of its batch; with the stream's checkpoint this gives exactly one effect per
     input row however often the job stops and restarts. Late rows are merged when they arrive. Returns the
     current profile.
@@ -184,21 +193,21 @@ def offer_profile_upsert(spark: SparkSession, landing: str, name: str = "offer_p
     path = sink_path(spark, name)
     schema = "user_id bigint, received bigint, used bigint, timely bigint, plain bigint, last_day date"
 
-    def current(session: SparkSession, last: int) -> DataFrame:
-        """The newest stored profile up to batch ``last`` with the changes after it."""
-        stored = (last + 1) // MERGE_EVERY * MERGE_EVERY - 1
-        folders = [batch_folder(f"{path}/changes", i) for i in range(stored + 1, last + 1)]
-        folders += [batch_folder(f"{path}/profiles", stored)] if stored >= 0 else []
-        return merge_profiles(session.read.schema(schema).parquet(*folders))
+    def merged(stored: int, last: int) -> DataFrame:
+        """The profile stored at batch ``stored`` (-1: none yet) with the changes after it, up to batch ``last``."""
+        read = spark.read.schema(schema)
+        # Read apart: next to many small files, Spark would give the whole stored profile to one task.
+        parts = [read.parquet(batch_folder(f"{path}/profiles", stored))] if stored >= 0 else []
+        if last > stored:
+            parts.append(read.parquet(*[batch_folder(f"{path}/changes", i) for i in range(stored + 1, last + 1)]))
+        return merge_profiles(reduce(DataFrame.unionByName, parts))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _profile_of(batch).write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
+        profile_changes(batch).write.mode("overwrite").parquet(batch_folder(f"{path}/changes", batch_id))
         if (batch_id + 1) % MERGE_EVERY == 0:
-            older = [batch_folder(f"{path}/profiles", batch_id - MERGE_EVERY)] if batch_id >= MERGE_EVERY else []
-            changes = [batch_folder(f"{path}/changes", i) for i in range(batch_id + 1 - MERGE_EVERY, batch_id + 1)]
-            merged = merge_profiles(spark.read.schema(schema).parquet(*older, *changes))
-            merged.write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
+            merged(batch_id - MERGE_EVERY, batch_id).write.mode("overwrite").parquet(batch_folder(f"{path}/profiles", batch_id))
 
     rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing, files_per_batch))
     run_to_end(rows.writeStream.foreachBatch(step), name, spark)
-    return current(spark, spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0])
+    last = spark.read.parquet(f"{path}/changes").agg(F.max(BATCH_COLUMN)).first()[0]
+    return merged((last + 1) // MERGE_EVERY * MERGE_EVERY - 1, last)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventfold.functions.core import keyed_hash_int, keyed_unit, local_fields, strict_date
+from eventfold.functions.core import keyed_hash_int, keyed_unit, local_fields, strict_date, whole_number
 from eventfold.functions.offers import discount_terms, with_discount_terms
 from eventfold.operators.ranking import auc_from_counts, global_positions, rank_desc
 from eventfold.operators.stats import group_quantiles, mode_of
@@ -30,6 +30,13 @@ def test_keyed_hash_matches_md5(spark):
         assert u == pytest.approx(want / 2 ** 32)
 
 
+def test_missing_markers_are_no_numbers_and_are_not_cast(spark):
+    texts = spark.createDataFrame([(" 12\t",), ("-7",), ("null",), (" ",), (None,), ("1x",), ("99999999999999999999",)], "s string")
+    numbers = texts.select(whole_number("s").alias("n"))
+    assert [r.n for r in numbers.collect()] == [12, -7, None, None, None, None, None]
+    assert "CASE WHEN" in numbers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rank_desc_ties_and_nulls(spark):
     data = [("a", 0.9), ("a", 0.5), ("a", 0.9), ("a", None), ("a", 0.1), ("b", 0.3)]
     df = spark.createDataFrame(data, "g string, p double")
