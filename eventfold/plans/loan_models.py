@@ -251,9 +251,10 @@ def early_stopped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = error_by_round(train, LOAN_FEATURES, MOST_ROUNDS)
     found = errors.index(min(errors)) + 1
     store(spark.createDataFrame([(i + 1, e) for i, e in enumerate(errors)], "round int, rmse double"), "early_stopped_fit_metrics")
-    chosen = ml.regressor("gbt", trees=found, depth=3)
-    checked = ml.predicted_value(ml.fit(train, LOAN_FEATURES, chosen), hold, "_p")
-    ml.save_and_reload(ml.fit(rows, LOAN_FEATURES, chosen), "early_stopped_fit", spark)
+    tested, final = ml.fit_together(spark, [
+        lambda part=part: ml.fit(part, LOAN_FEATURES, ml.regressor("gbt", trees=found, depth=3)) for part in (train, rows)])
+    checked = ml.predicted_value(tested, hold, "_p")
+    ml.save_and_reload(final, "early_stopped_fit", spark)
     return checked.agg(rmse(checked, "_p").alias("holdout_rmse")).select(F.lit(found).alias("rounds"), "holdout_rmse")
 
 

@@ -94,6 +94,13 @@ def test_rounds_are_chosen_and_checked_on_rows_the_model_never_saw(spark, folder
     assert found.holdout_rmse > seen.agg(loan_models.rmse(seen, "_p")).first()[0]
 
 
+def test_tested_and_saved_models_are_fitted_side_by_side(spark, data_root, monkeypatch):
+    together, fit_together = [], ml.fit_together
+    monkeypatch.setattr(ml, "fit_together", lambda session, fits: together.append(len(fits)) or fit_together(session, fits))
+    loan_models.early_stopped_fit(spark, f"{data_root}/sf0.001")
+    assert together == [loan_models.FOLDS, 2]
+
+
 def test_borrowers_without_earlier_loans_count_as_zero_in_the_baseline(spark, folder):
     rows = loan_models.training_rows(spark, folder, loan_models.VALIDATION_CUTOFF).select("label", "sum_last").collect()
     expected = (sum((max(r.sum_last, 0) - r.label) ** 2 for r in rows) / len(rows)) ** 0.5
