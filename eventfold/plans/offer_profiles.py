merchant_trailing_profile: give each task a bounded number of log rows

Symptom: Tasks that profile user-merchant and user-coupon pairs hold so many groups that they spill to disk.
Evidence: Partitions were sized by the bytes of the log rows, but each row becomes a group in every window that holds it. On the large input one task held 487 MB, and the tables of the pairs were also built a second time just to count a merchant's buyers.
Fix: Deal pairs to as many tasks as the log has rows for, and count buyers from the purchases alone.
Effect: at 1 GB of input CPU 1800 -> 1221 s, shuffle 1.99 -> 1.79 GB, spill 9.31 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 58 -> 40 s, peak JVM execution memory of a task 3892 -> 302 MB; at 6 GB of input CPU 8767 -> 5342 s, shuffle 13.61 -> 11.95 GB, spill 47.07 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 3808 -> 570 MB; with hot keys, at 1 GB of input CPU 1508 -> 1054 s, shuffle 1.98 -> 1.72 GB, spill 4.89 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 53 -> 39 s, peak JVM execution memory of a task 3624 -> 302 MB.

@@ -21,6 +21,8 @@ from eventfold.session import cut_lineage
 
 #: Stands for "no such offer" in neighbour features.
 NO_OFFER = -2
+#: Log rows of one task that profiles pairs. A row becomes a group in each window that holds it, far larger than the row.
+LOG_ROWS_PER_TASK = 100_000
 
 
 def _is_purchase() -> Column:
@@ -142,6 +144,7 @@ def merchant_trailing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows of a pair are brought together before they are repeated for each window that holds them. Distinct users
     and coupons are counted as rows of a finer level, which has one row for each. An id that a level doesn't use is -1.
+    Pairs are dealt by the number of log rows: by its bytes, a task would get more groups than its memory holds.
     """
     log = cut_lineage(offline_log(spark, data_dir).select(
         "user_id", "merchant_id", "coupon_id", "distance", "kind", "date_received", "date_pay"))
@@ -159,14 +162,17 @@ def merchant_trailing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.sum(c).alias(c) for c in counts + sums], users.cast("bigint").alias("users"), coupons.cast("bigint").alias("coupons"))
 
     bought, got = F.col("purchases") > 0, F.col("received") > 0
-    pairs = rolled_up(summed(log.repartition("user_id", "merchant_id"), ["user_id", "merchant_id", "coupon_id"]),
+    tasks = max(spark.sparkContext.defaultParallelism, -(-log.count() // LOG_ROWS_PER_TASK))
+    pairs = rolled_up(summed(log.repartition(tasks, "user_id", "merchant_id"), ["user_id", "merchant_id", "coupon_id"]),
                       ["user_id", "merchant_id"], F.max(F.when(bought, 1).otherwise(0)), F.count_if(got & F.col("coupon_id").isNotNull()))
-    coupons = summed(log.where(is_coupon()).repartition("user_id", "coupon_id"), ["user_id", "coupon_id"]).withColumns(
+    coupons = summed(log.where(is_coupon()).repartition(tasks, "user_id", "coupon_id"), ["user_id", "coupon_id"]).withColumns(
         {"users": bought.cast("bigint"), "coupons": got.cast("bigint")})
     by_coupon = summed(log, ["merchant_id", "coupon_id"]).withColumns(
         {"users": F.lit(0).cast("bigint"), "coupons": (got & F.col("coupon_id").isNotNull()).cast("bigint")})
-    buyers = pairs.select("merchant_id", *window, *[F.lit(None).cast(by_coupon.schema[c].dataType).alias(c) for c in counts + sums],
-                          "users", F.lit(0).cast("bigint").alias("coupons"))
+    purchases = trailing_rows(log.where(_is_purchase()).repartition(tasks, "user_id", "merchant_id"), ["user_id", "merchant_id"])
+    buyers = purchases.where("is_purchase").select("user_id", "merchant_id", *window).distinct().select(
+        "merchant_id", *window, *[F.lit(None).cast(by_coupon.schema[c].dataType).alias(c) for c in counts + sums],
+        F.lit(1).cast("bigint").alias("users"), F.lit(0).cast("bigint").alias("coupons"))
     merchants = rolled_up(by_coupon.drop("coupon_id").unionByName(buyers), ["merchant_id"], F.sum("users"), F.sum("coupons"))
 
     def level(name: str, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,10 +16,13 @@ from eventfold.functions.core import keyed_hash_int, keyed_unit, local_fields, s
 from eventfold.functions.offers import discount_terms, with_discount_terms
 from eventfold.operators.ranking import auc_from_counts, global_positions, rank_desc
 from eventfold.operators.stats import group_quantiles, mode_of
+from eventfold.plans import offer_profiles
 from eventfold.plans.behaviour import downsample
 from eventfold.plans.driving import sessions_of
 from eventfold.plans.offer_profiles import merchant_trailing_profile
+from eventfold.plans.offers import offline_log
 from eventfold.plans.spectra import shape_features
+from eventfold.sources.tables import schema_of
 
 
 def test_keyed_hash_matches_md5(spark):
@@ -154,3 +158,31 @@ def test_long_spectrum_is_centred_and_scaled(spark):
 def test_trailing_profile_counts_users_and_coupons_without_repeating_rows(spark, data_root, capsys):
     merchant_trailing_profile(spark, f"{data_root}/sf0.001").explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_trailing_profile_deals_pairs_to_tasks_of_a_bounded_size(spark, data_root, monkeypatch, capsys):
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(offer_profiles, "LOG_ROWS_PER_TASK", 50)
+    merchant_trailing_profile(spark, folder).explain()
+    tasks = -(-offline_log(spark, folder).count() // 50)
+    assert tasks > spark.sparkContext.defaultParallelism
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert f"hashpartitioning(user_id, merchant_id, {tasks})" in plan
+    assert f"hashpartitioning(user_id, coupon_id, {tasks})" in plan
+
+
+def test_trailing_profile_counts_a_buyer_once_and_only_where_the_payment_lies(spark, tmp_path):
+    # Made up for this test: repeated rows, a missing user, and a coupon received before the window that it is paid in.
+    plain, unused = (1, 5, "null", "null", "1", "null", "20250610"), (2, 5, "7", "0.9", None, "20250605", None)
+    rows = [plain, plain, unused, unused, (1, 5, "7", "0.9", "2", "20250605", "20250607"),
+            (3, 5, "8", "0.9", "0", "20250401", "20250620"), (None, 5, "7", "0.9", "2", "20250605", "20250607")]
+    spark.createDataFrame(rows, schema_of("offline_offers")).write.parquet(f"{tmp_path}/offline_offers.parquet")
+    got = merchant_trailing_profile(spark, str(tmp_path)).where("level = 'merchant' AND horizon = 30").collect()
+    cols = ["received", "used", "timely", "purchases", "users", "coupons", "use_days_mean", "distance_mean"]
+    assert {r.snapshot_end: tuple(r[c] for c in cols) for r in got} == {
+        dt.date(2025, 4, 30): (1, 0, 0, 0, 0, 1, None, None), dt.date(2025, 7, 1): (3, 1, 1, 4, 2, 1, 2.0, 2.0)}
+
+
+def test_trailing_profile_of_an_empty_log_is_empty(spark, tmp_path):
+    spark.createDataFrame([], schema_of("offline_offers")).write.parquet(f"{tmp_path}/offline_offers.parquet")
+    assert merchant_trailing_profile(spark, str(tmp_path)).count() == 0
