@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.functions.core import count_if
+from eventfold.functions.core import count_if, is_missing
 from eventfold.functions.offers import is_timely
 from eventfold.plans.behaviour import event_time
 from eventfold.plans.driving import SESSION_GAP, STEP_SECONDS
@@ -54,9 +54,13 @@ def valid_offline_stream(raw: DataFrame) -> DataFrame:
 
 def offer_daily_counts(spark: SparkSession, landing: str, name: str = "offer_daily_stream_counts",
                        files_per_batch: int = 1) -> DataFrame:
-    """Per merchant and receipt day: received, used and timely coupon rows, counting rows up to 180 days late."""
-    rows = valid_offline_stream(read_arrivals(spark, "offline_offers", landing, files_per_batch))
-    coupons = rows.filter(F.col("kind").isin("unused", "used")).withColumn(
+    """Per merchant and receipt day: received, used and timely coupon rows, counting rows up to 180 days late.
+
+    Plain purchases have no coupon and are left out before their text is parsed. Distances, which neither the counts
+    nor the validity rules use, are not parsed either.
+    """
+    arrived = read_arrivals(spark, "offline_offers", landing, files_per_batch).filter(~is_missing("coupon_id"))
+    coupons = valid_offline_stream(arrived.withColumn("distance", F.lit(None).cast("string"))).withColumn(
         "_et", F.col("date_received").cast("timestamp")).withWatermark("_et", OFFER_LATENESS)
     agg = coupons.groupBy("merchant_id", F.col("_et").alias("_day_ts")).agg(
         F.count(F.lit(1)).alias("received"), count_if(F.col("kind") == "used").alias("used"),
