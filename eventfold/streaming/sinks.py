@@ -41,11 +41,13 @@ def versioned_sink(path: str):
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table of an update-mode sink: for each key, its row from the latest batch."""
+    """The current table of an update-mode sink: for each key, its row from the latest batch.
+
+    Each value is looked up on its own: Spark hashes numbers, but would sort all rows to keep a struct of them.
+    """
     rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in values])
 
 
 def run_to_end(query_writer, name: str, spark: SparkSession) -> None:
